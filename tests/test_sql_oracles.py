@@ -1,0 +1,78 @@
+"""Table-backed queries compared with the DuckDB SQL that states their results."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+from decimal import Decimal
+
+import pytest
+
+from conftest import duck, rows, tables_dir
+from wordmill.plans import documents, feed, listings, results
+
+CASES = {
+    "word_count_from_column": (documents.word_count_from_column, documents.RANKED_WORDS_OF_DOCUMENTS_SQL),
+    "lines_from_column": (feed.feed_lines, feed.FEED_LINES_SQL),
+    "tokenize": (feed.feed_tokens, feed.FEED_TOKENS_SQL),
+    "word_count_per_source": (feed.word_count_per_source, feed.WORD_COUNT_PER_SOURCE_SQL),
+    "event_time_window_word_count": (feed.event_time_window_word_count, feed.EVENT_TIME_WINDOW_WORD_COUNT_SQL),
+    "file_detail_report": (listings.file_detail_report, listings.FILE_DETAIL_REPORT_SQL),
+    "directory_size_rollup": (listings.directory_size_rollup, listings.DIRECTORY_SIZE_ROLLUP_SQL),
+    "storage_usage_by_owner": (listings.storage_usage_by_owner, listings.STORAGE_USAGE_BY_OWNER_SQL),
+    "inventory_changes": (listings.inventory_changes, listings.INVENTORY_CHANGES_SQL),
+    "inventory_snapshot_upsert": (listings.inventory_snapshot_upsert, listings.INVENTORY_SNAPSHOT_UPSERT_SQL),
+    "run_directory_catalog": (results.run_directory_catalog, results.RUN_DIRECTORY_CATALOG_SQL),
+    "merge_run_outputs": (results.merge_run_outputs, results.MERGE_RUN_OUTPUTS_SQL),
+    "latest_run_counts": (results.latest_run_counts, results.LATEST_RUN_COUNTS_SQL),
+}
+
+
+def norm(v):
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v
+    if isinstance(v, Decimal):
+        return int(v) if v == int(v) else float(v)
+    if isinstance(v, float):
+        return round(v, 12)
+    return v
+
+
+def normalized(rs):
+    return sorted((tuple(norm(x) for x in r) for r in rs), key=repr)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_query_matches_sql(spark, name, scale):
+    fn, sql = CASES[name]
+    df = fn(spark, tables_dir(scale))
+    got = normalized(rows(df))
+    con = duck(scale)
+    res = con.execute(sql)
+    expected = normalized(res.fetchall())
+    assert [c.lower() for c in df.columns] == [d[0].lower() for d in res.description]
+    assert len(got) == len(expected)
+    assert got == expected
+
+
+def test_heavy_hitters_within_bounds(spark):
+    d = tables_dir("sf0.01")
+    got = dict(rows(feed.approx_top_words(spark, d)))
+    con = duck("sf0.01")
+    exact = dict(con.execute(f"""
+        WITH m AS (SELECT * FROM line_feed QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY attempt) = 1),
+        lines AS (SELECT unnest(regexp_split_to_array(regexp_replace(line, '(\\r\\n|\\r|\\n)\\z', ''), '\\r\\n|\\r|\\n')) AS line
+                  FROM m WHERE line <> ''),
+        w AS (SELECT unnest(string_split(rtrim(line, ' '), ' ')) AS word FROM lines WHERE line = '' OR rtrim(line, ' ') <> '')
+        SELECT word, count(*) FROM w GROUP BY word""").fetchall())
+    n = sum(exact.values())
+    for w, f in exact.items():
+        if f >= feed.HEAVY_SHARE * n:
+            assert w in got
+    for w, est in got.items():
+        assert exact.get(w, 0) >= feed.LIGHT_SHARE * n
+        assert abs(est - exact[w]) <= feed.ERROR_SHARE * n
+    assert got
