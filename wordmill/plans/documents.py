@@ -27,7 +27,7 @@ def ranked_words_of_column(df: DataFrame, column: str) -> DataFrame:
     Each cell is treated as one file (see ``lines_from_column``), so the
     empty word of a blank line counts like any other word.
     """
-    words = tokenize(lines_from_column(df, column))
+    words = tokenize(lines_from_column(df, column, numbered=False))
     return sort_by_count_desc(count_words(words))
 
 

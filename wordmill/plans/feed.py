@@ -55,7 +55,7 @@ def word_count_per_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     producer's frequent words arrive pre-summed.
     """
     msgs = _messages(spark, tables_dir, ["source_id", "line"])
-    words = tokenize(lines_from_column(msgs, "line", keep=["source_id"]), keep=["source_id"])
+    words = tokenize(lines_from_column(msgs, "line", keep=["source_id"], numbered=False), keep=["source_id"])
     return count_words(words, by=["source_id"])
 
 
@@ -67,7 +67,7 @@ def event_time_window_word_count(spark: SparkSession, tables_dir: str) -> DataFr
     """
     msgs = _messages(spark, tables_dir, ["event_time", "line"]).where(F.col("event_time").isNotNull())
     hourly = msgs.select(F.window("event_time", "1 hour").start.alias("window_start"), "line")
-    words = tokenize(lines_from_column(hourly, "line", keep=["window_start"]), keep=["window_start"])
+    words = tokenize(lines_from_column(hourly, "line", keep=["window_start"], numbered=False), keep=["window_start"])
     return count_words(words, by=["window_start"])
 
 
@@ -95,7 +95,7 @@ def heavy_hitters(words: DataFrame) -> DataFrame:
 def approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Heavy-hitter words of the feed, each message once: (word, est)."""
     msgs = _messages(spark, tables_dir, ["line"])
-    return heavy_hitters(tokenize(lines_from_column(msgs, "line")))
+    return heavy_hitters(tokenize(lines_from_column(msgs, "line", numbered=False)))
 
 
 # Lines of every stored feed row, as DuckDB states them.

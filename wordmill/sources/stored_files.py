@@ -52,11 +52,18 @@ def decoded_files(
     return both.select(*keep, "n_bytes", decode_utf8(F.col("raw")).alias("text"))
 
 
-def explode_lines(df: DataFrame, text: str = "text", keep: Sequence[str] = ()) -> DataFrame:
-    """One row per line of a text column: ``keep`` columns, ``line_no`` (from 1) and ``line``."""
-    return df.select(
-        *keep, F.posexplode(split_lines(F.col(text))).alias("pos", "line")
-    ).select(*keep, (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+def explode_lines(df: DataFrame, text: str = "text", keep: Sequence[str] = (), numbered: bool = True) -> DataFrame:
+    """One row per line of a text column: ``keep`` columns, ``line_no`` (from 1) and ``line``.
+
+    Without ``numbered`` the ``line_no`` column is left out, which saves the
+    position bookkeeping when only the words matter.
+    """
+    lines = split_lines(F.col(text))
+    if not numbered:
+        return df.select(*keep, F.explode(lines).alias("line"))
+    return df.select(*keep, F.posexplode(lines).alias("pos", "line")).select(
+        *keep, (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"
+    )
 
 
 def stored_file_lines(
@@ -64,7 +71,8 @@ def stored_file_lines(
     keep: Sequence[str] = ("file_id", "path"),
     path: str = "path",
     content: str = "content",
+    numbered: bool = True,
 ) -> DataFrame:
     """One row per line of each readable stored file: ``keep``, ``line_no``, ``line``."""
     keep = list(dict.fromkeys([*keep, path]))
-    return explode_lines(decoded_files(files, keep, path, content), keep=keep)
+    return explode_lines(decoded_files(files, keep, path, content), keep=keep, numbered=numbered)

@@ -97,7 +97,7 @@ def start_word_totals(messages: DataFrame, table: str, checkpoint: str, once: bo
     each micro-batch emits only the words it changed (update mode), written
     as one changelog partition per batch (see ``wordmill.streaming.changelog``).
     """
-    words = tokenize(lines_from_column(messages.select("line"), "line"))
+    words = tokenize(lines_from_column(messages.select("line"), "line", numbered=False))
     totals = words.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
     writer = (
         totals.writeStream.outputMode("update")
@@ -121,7 +121,7 @@ def start_hourly_counts(
     timed = stream.where(F.col("event_time").isNotNull()).withWatermark("event_time", lateness)
     msgs = timed.dropDuplicatesWithinWatermark(["line_id"])
     hourly = msgs.select(F.window("event_time", "1 hour").alias("w"), "line")
-    words = tokenize(lines_from_column(hourly, "line", keep=["w"]), keep=["w"])
+    words = tokenize(lines_from_column(hourly, "line", keep=["w"], numbered=False), keep=["w"])
     counts = words.groupBy("w", "word").agg(F.count(F.lit(1)).alias("cnt"))
     out = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "cnt")
     writer = (

@@ -59,7 +59,7 @@ def start_file_word_totals(files: DataFrame, table: str, checkpoint: str, once:
 
     Damaged ``.gz`` files are skipped; see ``wordmill.sources.stored_files``.
     """
-    lines = stored_file_lines(files, keep=("path",))
+    lines = stored_file_lines(files, keep=("path",), numbered=False)
     totals = tokenize(lines).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
     writer = (
         totals.writeStream.outputMode("update")
@@ -101,7 +101,7 @@ def merge_batches(
     try:
         if batch.isEmpty():
             return None
-        lines = stored_file_lines(batch, keep=(key, "batch"))
+        lines = stored_file_lines(batch, keep=(key, "batch"), numbered=False)
         counts = count_words(tokenize(lines, keep=["batch"]), by=["batch"])
         new = counts.groupBy("word").agg(F.sum("cnt").alias("cnt"), F.max("batch").alias("last_batch"))
         if totals is not None:
