@@ -39,3 +39,9 @@ def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file (used to mark a finished step)."""
     fs, p = _fs_path(spark, path)
     fs.create(p, True).close()
+
+
+def to_uri(spark: SparkSession, path: str) -> str:
+    """The URI string Spark reports for a qualified path (as in ``_metadata.file_path``)."""
+    jvm = spark.sparkContext._jvm
+    return jvm.org.apache.hadoop.fs.Path(qualify(spark, path)).toUri().toString()

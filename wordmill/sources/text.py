@@ -22,8 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordmill.functions.gzipped import is_complete_gzip
-from wordmill.functions.paths import depth, has_hidden_segment, strip_scheme, strip_scheme_text, uri_to_path
-from wordmill.sinks.fs import qualify
+from wordmill.functions.paths import depth, uri_to_path
+from wordmill.sinks.fs import qualify, to_uri
 
 _GLOB_CHARS = re.compile(r"[*?\[{]")
 
@@ -45,32 +45,47 @@ def _static_prefix(pattern: str) -> str:
     return pattern[: m.start()].rsplit("/", 1)[0]
 
 
-def _pattern_depth(pattern: str) -> int:
-    return strip_scheme_text(pattern.rstrip("/")).count("/")
+def _visible_below(uri: Column, prefix: str) -> Column:
+    """``uri`` is ``prefix`` itself, or lies below it with no hidden segment in between.
+
+    Works on the URI text Spark reports, with only prefix and substring
+    tests: ``_``, ``.`` and ``/`` are never escaped in a URI, so hidden names
+    and depth read the same as in the plain path.
+    """
+    rel = F.substring(uri, len(prefix) + 2, 1 << 30)
+    hidden = rel.startswith("_") | rel.startswith(".") | rel.contains("/_") | rel.contains("/.")
+    return (uri == F.lit(prefix)) | (uri.startswith(prefix + "/") & ~hidden)
 
 
 def _in_scope(spark: SparkSession, uri: Column, patterns: list[str], recursive: bool) -> Column:
     """Files a scan keeps: visible below each pattern's static part and, unless
-    recursive, directly inside a matched directory (or matched themselves)."""
-    plain = uri_to_path(strip_scheme(uri))
+    recursive, directly inside a matched directory (or matched themselves).
+
+    Spark uses this condition to prune files while listing them and also
+    checks it on every row, so it is kept to cheap string tests.
+    """
     cond = F.lit(False)
     for p in patterns:
-        prefix = strip_scheme_text(qualify(spark, _static_prefix(p)))
-        below = plain.startswith(prefix + "/")
-        rel = F.substring(plain, len(prefix) + 2, 1 << 30)
-        keep = (plain == F.lit(prefix)) | (below & ~has_hidden_segment(rel))
+        prefix = to_uri(spark, _static_prefix(p)).rstrip("/")
+        keep = _visible_below(uri, prefix)
         if not recursive:
-            keep = keep & (depth(strip_scheme(uri)) <= F.lit(_pattern_depth(qualify(spark, p)) + 1))
+            keep = keep & (depth(uri) <= F.lit(to_uri(spark, p).rstrip("/").count("/") + 1))
         cond = cond | keep
     return cond
 
 
+def _plain(spark: SparkSession, uri: str) -> str:
+    """Plain path text (with scheme) of a URI string."""
+    jvm = spark.sparkContext._jvm
+    return jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri)).toString()
+
+
 def _as_list(paths: str | list[str]) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
 
 def damaged_gzip_files(spark: SparkSession, paths: str | list[str], recursive: bool = False) -> DataFrame:
-    """Paths (plain text, with scheme) of in-scope ``.gz`` files that are not complete gzip data."""
+    """URIs (as Spark reports file locations) of in-scope ``.gz`` files that are not complete gzip data."""
     patterns = _as_list(paths)
     gz = (
         spark.read.format("binaryFile")
@@ -79,7 +94,7 @@ def damaged_gzip_files(spark: SparkSession, paths: str | list[str], recursive: b
         .load(patterns)
     )
     gz = gz.where(_in_scope(spark, F.col("_metadata.file_path"), patterns, recursive))
-    return gz.where(~is_complete_gzip(F.col("content"))).select(uri_to_path(F.col("_metadata.file_path")).alias("path"))
+    return gz.where(~is_complete_gzip(F.col("content"))).select(F.col("_metadata.file_path").alias("uri"))
 
 
 def scan_text(
@@ -102,10 +117,11 @@ def scan_text(
     raw = reader.text(patterns)
     uri = F.col("_metadata.file_path")
     raw = raw.where(_in_scope(spark, uri, patterns, recursive))
-    skipped = [r.path for r in damaged_gzip_files(spark, patterns, recursive).collect()]
-    if skipped:
-        raw = raw.where(~uri_to_path(uri).isin(skipped))
+    damaged = [r.uri for r in damaged_gzip_files(spark, patterns, recursive).collect()]
+    if damaged:
+        raw = raw.where(~uri.isin(damaged))
     path = uri_to_path(uri)
+    skipped = [_plain(spark, u) for u in damaged]
     if relative_to is not None:
         base = qualify(spark, relative_to).rstrip("/")
         path = F.when(path.startswith(base + "/"), F.substring(path, len(base) + 1, 1 << 30)).otherwise(path)
