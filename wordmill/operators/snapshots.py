@@ -75,24 +75,26 @@ def directory_sizes(listing: DataFrame) -> DataFrame:
     """Files and bytes below every directory of each root's latest listing.
 
     Directories are the root, every directory row, and every ancestor of a
-    listed file up to the root.  Each file contributes one row per ancestor
-    directory; the sums are combined in every task before the shuffle, so a
-    directory holding most files is not a hot spot.
+    listed file up to the root.  One pass over the latest listing turns each
+    file into one (directory, 1, len) entry per ancestor and each directory
+    row into zero entries for itself and its root; the sums are combined in
+    every task before the shuffle, so a directory holding most files is not
+    a hot spot.
     """
     latest = latest_listing(listing)
-    files = latest.where(F.col("is_file")).select(
-        "root",
-        F.explode(ancestors(F.col("path"), F.col("root"))).alias("dir"),
-        F.lit(1).cast("bigint").alias("n"),
-        F.col("len").cast("bigint").alias("bytes"),
+    one = F.lit(1).cast("bigint")
+    zero = F.lit(0).cast("bigint")
+    as_file = F.transform(
+        ancestors(F.col("path"), F.col("root")),
+        lambda d: F.struct(d.alias("dir"), one.alias("n"), F.col("len").cast("bigint").alias("bytes")),
     )
-    dirs = latest.where(~F.col("is_file")).select("root", F.col("path").alias("dir"))
-    roots = latest.select("root", F.col("root").alias("dir")).distinct()
-    empty = dirs.unionByName(roots).select("root", "dir", F.lit(0).cast("bigint").alias("n"), F.lit(0).cast("bigint").alias("bytes"))
-    return (
-        files.unionByName(empty)
-        .groupBy("root", "dir")
-        .agg(F.sum("n").alias("n_files"), F.sum("bytes").alias("total_len"))
+    as_dir = F.array(
+        F.struct(F.col("path").alias("dir"), zero.alias("n"), zero.alias("bytes")),
+        F.struct(F.col("root").alias("dir"), zero.alias("n"), zero.alias("bytes")),
+    )
+    entries = latest.select("root", F.explode(F.when(F.col("is_file"), as_file).otherwise(as_dir)).alias("e"))
+    return entries.groupBy("root", F.col("e.dir").alias("dir")).agg(
+        F.sum("e.n").alias("n_files"), F.sum("e.bytes").alias("total_len")
     )
 
 
@@ -109,29 +111,38 @@ def usage_by_owner(listing: DataFrame) -> DataFrame:
 def changes(listing: DataFrame) -> DataFrame:
     """Files added, removed or modified between consecutive snapshots of each root.
 
-    The small snapshot table gives every snapshot its successor.  Each file
-    row then appears twice: as itself in its snapshot and as the "before"
-    side of the successor.  One grouping by (later snapshot, path) puts both
-    sides of a comparison together, so no join of the listing with itself is
-    needed and repeated rows collapse in the same step.
+    The small snapshot table gives every snapshot its predecessor and
+    successor.  One pass over the file rows then emits each row twice at
+    most: as the "after" side of its own snapshot (when it has a
+    predecessor) and as the "before" side of the successor.  Grouping by
+    (later snapshot, path) puts both sides of every comparison together, so
+    the listing is neither scanned twice nor joined with itself, and
+    repeated rows collapse in the same step.
     """
     files = listing.where(F.col("is_file")).select("snapshot_id", "path", "len", "modification_time")
     order = Window.partitionBy("root").orderBy("taken_at", "snapshot_id")
     succ = snapshots(listing).select(
         "root", "snapshot_id", "taken_at",
+        F.lag("snapshot_id").over(order).alias("prev_id"),
         F.lead("snapshot_id").over(order).alias("next_id"),
         F.lead("taken_at").over(order).alias("next_taken_at"),
-        F.lag("snapshot_id").over(order).alias("prev_id"),
     )
-    later = files.join(succ.where(F.col("prev_id").isNotNull()), on="snapshot_id").select(
-        "root", "snapshot_id", "taken_at", "path",
-        F.lit(True).alias("after"), "len", "modification_time",
+    row = files.join(succ, on="snapshot_id")
+
+    def side(after: bool, sid, taken):
+        return F.struct(sid.alias("snapshot_id"), taken.alias("taken_at"), F.lit(after).alias("after"))
+
+    sides = F.filter(
+        F.array(
+            F.when(F.col("prev_id").isNotNull(), side(True, F.col("snapshot_id"), F.col("taken_at"))),
+            F.when(F.col("next_id").isNotNull(), side(False, F.col("next_id"), F.col("next_taken_at"))),
+        ),
+        lambda x: x.isNotNull(),
     )
-    earlier = files.join(succ.where(F.col("next_id").isNotNull()), on="snapshot_id").select(
-        "root", F.col("next_id").alias("snapshot_id"), F.col("next_taken_at").alias("taken_at"), "path",
-        F.lit(False).alias("after"), "len", "modification_time",
+    both = row.select("root", "path", "len", "modification_time", F.explode(sides).alias("s")).select(
+        "root", "s.snapshot_id", "s.taken_at", "path", "s.after", "len", "modification_time"
     )
-    both = later.unionByName(earlier).groupBy("root", "snapshot_id", "taken_at", "path").agg(
+    grouped = both.groupBy("root", "snapshot_id", "taken_at", "path").agg(
         F.max(F.when(F.col("after"), F.lit(True))).alias("in_after"),
         F.max(F.when(~F.col("after"), F.lit(True))).alias("in_before"),
         F.max(F.when(F.col("after"), F.col("len"))).alias("len_after"),
@@ -148,6 +159,6 @@ def changes(listing: DataFrame) -> DataFrame:
             "modified",
         )
     )
-    return both.select(
+    return grouped.select(
         "root", "snapshot_id", "taken_at", "path", change.alias("change"), F.col("len_after").alias("len")
     ).where(F.col("change").isNotNull())
