@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from wordmill.functions.paths import file_name, has_hidden_segment, strip_scheme_text
 from wordmill.sinks.fs import qualify
+from wordmill.storage import checkpoint_root
 
 ENTRY_SCHEMA = (
     "path string, is_dir boolean, len bigint, modification_time timestamp, "
@@ -105,7 +106,10 @@ def complete_inventory(spark: SparkSession, root: str, relative_to: str | None =
     local or mounted paths.
     """
     top = strip_scheme_text(qualify(spark, root)).rstrip("/")
-    slots = spark.sparkContext.defaultParallelism
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(checkpoint_root(spark))
+    slots = sc.defaultParallelism
     frontier = spark.createDataFrame([(top,)], "path string")
     found = []
     if os.path.isfile(top):
