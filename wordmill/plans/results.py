@@ -143,3 +143,8 @@ newest AS (SELECT max(run_time) AS t FROM p WHERE kind = 'ranked')
 SELECT run_time, CAST(row_number() OVER (ORDER BY part_file, line_no) AS BIGINT) AS seq, word, cnt
 FROM p WHERE kind = 'ranked' AND run_time = (SELECT t FROM newest) AND cnt IS NOT NULL
 """
+
+# Unparsable lines per result directory, as DuckDB states them.
+SKIPPED_LINES_PER_DIR_SQL = f"""
+SELECT out_dir, CAST(count(*) AS BIGINT) AS n_skipped FROM ({_PARSED}) WHERE cnt IS NULL GROUP BY out_dir
+"""

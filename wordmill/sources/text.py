@@ -120,11 +120,27 @@ def scan_text(
     damaged = [r.uri for r in damaged_gzip_files(spark, patterns, recursive).collect()]
     if damaged:
         raw = raw.where(~uri.isin(damaged))
-    path = uri_to_path(uri)
     skipped = [_plain(spark, u) for u in damaged]
     if relative_to is not None:
         base = qualify(spark, relative_to).rstrip("/")
-        path = F.when(path.startswith(base + "/"), F.substring(path, len(base) + 1, 1 << 30)).otherwise(path)
         skipped = [s[len(base):] if s.startswith(base + "/") else s for s in skipped]
+    path = _display_path(spark, uri, relative_to)
     lines = raw.select(path.alias("path"), F.make_valid_utf8(F.col("value")).alias("line"))
     return TextScan(lines=lines, skipped=skipped, paths=patterns)
+
+
+def _display_path(spark: SparkSession, uri: Column, relative_to: str | None) -> Column:
+    """Plain path text of a file URI column, relative to ``relative_to`` when given."""
+    path = uri_to_path(uri)
+    if relative_to is None:
+        return path
+    base = qualify(spark, relative_to).rstrip("/")
+    return F.when(path.startswith(base + "/"), F.substring(path, len(base) + 1, 1 << 30)).otherwise(path)
+
+
+def damaged_gzip_report(
+    spark: SparkSession, paths: str | list[str], recursive: bool = False, relative_to: str | None = None
+) -> DataFrame:
+    """The damaged gzip files a scan of ``paths`` leaves out: one row per file, (path)."""
+    damaged = damaged_gzip_files(spark, paths, recursive)
+    return damaged.select(_display_path(spark, F.col("uri"), relative_to).alias("path"))
