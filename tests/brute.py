@@ -1,4 +1,4 @@
-"""Brute-force Python statements of the corpus rules, used as test oracles."""
+"""Brute-force Python statements of the corpus rules, used to check query results."""
 
 from __future__ import annotations
 

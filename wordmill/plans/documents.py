@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wordmill.operators.words import count_words, pair_with_one, sort_by_count_desc, sort_by_word, sum_by_key, tokenize
-from wordmill.plans.oracle_sql import HAS_WORDS, LINES_OF, WORDS_OF
+from wordmill.plans.sql_fragments import HAS_WORDS, LINES_OF, WORDS_OF
 from wordmill.sources.columns import lines_from_column
 from wordmill.sources.tables import read_table, spread
 

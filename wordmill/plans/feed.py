@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wordmill.operators.deliveries import first_deliveries
 from wordmill.operators.words import count_words, tokenize
-from wordmill.plans.oracle_sql import HAS_WORDS, LINES_OF, WORDS_OF
+from wordmill.plans.sql_fragments import HAS_WORDS, LINES_OF, WORDS_OF
 from wordmill.sources.columns import lines_from_column
 from wordmill.sources.tables import read_table, spread
 
