@@ -3,8 +3,11 @@
 An update-mode streaming aggregation emits, per micro-batch, only the keys it
 changed, with their new totals.  Each batch is written to ``batch_id=<n>``;
 the current value of a key is the one from its highest batch.  A batch that
-was committed before a restart is not written again, and one that failed
-half-way is rewritten whole, so the changelog is exactly-once.
+was committed before a restart is not written again.  A batch replayed after
+a crash carries exactly the same totals (Structured Streaming replays the same
+input against the same state version), so appending it next to a partial
+earlier attempt can only repeat identical (key, batch) rows, which reading
+the latest value per key absorbs.  Nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ def write_changes(batch: DataFrame, batch_id: int, table: str) -> None:
     target = f"{table}/batch_id={batch_id}"
     if exists(batch.sparkSession, f"{target}/_SUCCESS"):
         return
-    batch.write.mode("overwrite").parquet(target)
+    batch.write.mode("append").parquet(target)
 
 
 def current_totals(spark: SparkSession, table: str, key: str = "word", value: str = "cnt") -> DataFrame:
