@@ -109,3 +109,15 @@ def test_line_rules_and_text_copy(spark, corpus):
         assert fh.read() == b"a\r\nb\rc\n\nd"
     with pytest.raises(UnsafeOutputError):
         word_count_by_word(spark, src, os.path.join(corpus))
+
+
+def test_single_file_outputs_keep_order(spark, corpus):
+    out = os.path.join(corpus, "one")
+    word_count_by_word(spark, os.path.join(corpus, "in"), out, single_file=True)
+    parts = [n for n in os.listdir(out) if n.startswith("part-")]
+    assert len(parts) == 1
+    assert read_parts(out) == b"data\t1\nhello\t3\nlog\t1\nonly\t1\nspark\t2\nworld\t1\nzipped\t1\n"
+    report = word_count_ranked(spark, os.path.join(corpus, "in", "*.txt"), os.path.join(corpus, "runs"),
+                               run_id="240305140710", single_file=True)
+    assert len([n for n in os.listdir(report.output) if n.startswith("part-")]) == 1
+    assert read_parts(report.output) == b"(hello,3)\n(spark,2)\n(data,1)\n(world,1)\n"
