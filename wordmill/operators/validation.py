@@ -18,33 +18,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordmill.functions.gzipped import gunzip
 from wordmill.functions.text import strip_bom
-from wordmill.sources.stored_files import is_gzip_path
+from wordmill.sources.stored_files import inflated_content, is_gzip_path
 
 QUARANTINED = ("null_content", "corrupt_gzip")
 
 
 def validate_files(files: DataFrame, key: str = "file_id", path: str = "path", content: str = "content") -> DataFrame:
     """One row per stored file: ``key``, ``path``, ``status``, ``n_bytes`` (NULL without content)."""
-    base = files.select(key, path, content)
-    plain = base.where(~is_gzip_path(path)).select(key, path, content, F.col(content).alias("__raw"))
-    gz = base.where(is_gzip_path(path))
-    # Only non-empty .gz rows with content go through the inflate UDF.
-    gz_live = gz.where(F.octet_length(content) > 0).select(key, path, content, gunzip(F.col(content)).alias("__raw"))
-    gz_rest = gz.where(F.col(content).isNull() | (F.octet_length(content) == 0)).select(
-        key, path, content, F.col(content).alias("__raw")
-    )
-    both = plain.unionByName(gz_live).unionByName(gz_rest)
     c = F.col(content)
+    raw = inflated_content(path, content)
     status = (
         F.when(c.isNull(), "null_content")
         .when(F.octet_length(c) == 0, "empty")
-        .when(is_gzip_path(path) & F.col("__raw").isNull(), "corrupt_gzip")
-        .when(~F.is_valid_utf8(strip_bom(F.col("__raw")).cast("string")), "invalid_utf8")
+        .when(is_gzip_path(path) & raw.isNull(), "corrupt_gzip")
+        .when(~F.is_valid_utf8(strip_bom(raw).cast("string")), "invalid_utf8")
         .otherwise("ok")
     )
-    return both.select(key, path, status.alias("status"), F.octet_length(c).cast("bigint").alias("n_bytes"))
+    return files.select(key, path, status.alias("status"), F.octet_length(c).cast("bigint").alias("n_bytes"))
 
 
 def quarantine(report: DataFrame, key: str = "file_id") -> DataFrame:

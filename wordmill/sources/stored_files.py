@@ -27,6 +27,18 @@ def is_gzip_path(path: str = "path"):
     return F.col(path).endswith(GZIP_SUFFIX)
 
 
+def inflated_content(path: str = "path", content: str = "content"):
+    """The file's bytes, inflated when the path names a gzip file.
+
+    NULL when a ``.gz`` file's bytes are not complete gzip data.  Only gzip
+    bytes are handed to the inflate UDF; for other rows it receives NULL, so
+    plain bytes never cross into Python and the table is scanned once.
+    """
+    gz = is_gzip_path(path)
+    inflated = gunzip(F.when(gz, F.col(content)))
+    return F.when(gz, inflated).otherwise(F.col(content))
+
+
 def decoded_files(
     files: DataFrame,
     keep: Sequence[str] = ("file_id", "path"),
@@ -40,16 +52,10 @@ def decoded_files(
     the stored length; ``text`` is the decoded content ('' for empty files).
     """
     keep = list(dict.fromkeys([*keep, path]))
-    stored = files.where(F.col(content).isNotNull()).select(*keep, content)
+    stored = files.where(F.col(content).isNotNull())
     n_bytes = F.octet_length(content).cast("bigint").alias("n_bytes")
-    plain = stored.where(~is_gzip_path(path)).select(*keep, n_bytes, F.col(content).alias("raw"))
-    inflated = (
-        stored.where(is_gzip_path(path))
-        .select(*keep, n_bytes, gunzip(F.col(content)).alias("raw"))
-        .where(F.col("raw").isNotNull())
-    )
-    both = plain.unionByName(inflated)
-    return both.select(*keep, "n_bytes", decode_utf8(F.col("raw")).alias("text"))
+    raw = stored.select(*keep, n_bytes, inflated_content(path, content).alias("raw")).where(F.col("raw").isNotNull())
+    return raw.select(*keep, "n_bytes", decode_utf8(F.col("raw")).alias("text"))
 
 
 def explode_lines(df: DataFrame, text: str = "text", keep: Sequence[str] = (), numbered: bool = True) -> DataFrame:
