@@ -17,11 +17,13 @@ def spread(df: DataFrame) -> DataFrame:
     which then tokenizes everything alone.  When a scan has fewer partitions
     than the default parallelism it is small by construction (Spark splits
     large files by row group), so a round-robin repartition is cheap and lets
-    every slot work.  Two partitions per slot even out rows of very different
-    sizes.  A wide scan is returned untouched: shuffling a large corpus just
-    to re-balance it would cost more than it saves.
+    every slot work.  Three partitions per slot even out rows of very
+    different sizes.  Round-robin placement (not hashing) keeps exact copies
+    of a row from piling up in one task.  A wide scan is returned untouched:
+    shuffling a large corpus just to re-balance it would cost more than it
+    saves.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
-        return df.repartition(2 * slots)
+        return df.repartition(3 * slots)
     return df
