@@ -121,3 +121,10 @@ def test_single_file_outputs_keep_order(spark, corpus):
                                run_id="240305140710", single_file=True)
     assert len([n for n in os.listdir(report.output) if n.startswith("part-")]) == 1
     assert read_parts(report.output) == b"(hello,3)\n(spark,2)\n(data,1)\n(world,1)\n"
+
+
+def test_complete_listing_through_arrow(spark, corpus):
+    got = complete_inventory(spark, "file://" + os.path.join(corpus, "in"), relative_to=corpus, posix=False)
+    rows = {r.path: r for r in got.collect()}
+    assert sorted(rows) == sorted("/in/" + n for n in CORPUS)
+    assert rows["/in/file2.txt"].len == len(CORPUS["file2.txt"]) and rows["/in/file2.txt"].owner is None

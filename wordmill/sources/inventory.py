@@ -62,6 +62,25 @@ def default_inventory(spark: SparkSession, root: str, relative_to: str | None =
     )
 
 
+def _list_children_arrow(batches):
+    """Entries directly inside each directory, through ``pyarrow.fs`` (runs on executors).
+
+    Works for any file system pyarrow reaches (local, HDFS, object stores);
+    owner, group and permission are not exposed there and stay NULL.
+    """
+    from pyarrow import fs as pafs
+
+    for pdf in batches:
+        out = []
+        for d in pdf["path"]:
+            filesystem, base = pafs.FileSystem.from_uri(d)
+            for info in filesystem.get_file_info(pafs.FileSelector(base)):
+                is_dir = info.type == pafs.FileType.Directory
+                mtime = pd.Timestamp(info.mtime_ns // 1000, unit="us", tz="UTC") if info.mtime_ns is not None else None
+                out.append((d.rstrip("/") + "/" + info.base_name, is_dir, 0 if is_dir else info.size, mtime, None, None, None))
+        yield pd.DataFrame(out, columns=["path", "is_dir", "len", "modification_time", "owner", "group_name", "permission"])
+
+
 def _list_children(batches):
     """Entries directly inside each directory of the batch (runs on executors)."""
     import grp
@@ -94,25 +113,32 @@ def _list_children(batches):
         yield pd.DataFrame(out, columns=["path", "is_dir", "len", "modification_time", "owner", "group_name", "permission"])
 
 
-def complete_inventory(spark: SparkSession, root: str, relative_to: str | None = None) -> DataFrame:
+def complete_inventory(
+    spark: SparkSession, root: str, relative_to: str | None = None, posix: bool | None = None
+) -> DataFrame:
     """Every file below ``root``, hidden and empty ones included, walking one level per round.
 
     Each round lists the current directories in parallel (``mapInPandas``)
     and keeps the subdirectories it finds for the next round, until none are
     left.  Each round's result is checkpointed to the session's checkpoint
     directory, so the lineage stays one round deep and a lost executor only
-    repeats the current round.  Ownership and permissions come from
-    ``os.stat`` on a POSIX mount that every executor sees; the walk lists
-    local or mounted paths.
+    repeats the current round.  On a POSIX mount that every executor sees
+    (``file:`` paths, the default there) ownership and permissions come from
+    ``os.stat``; elsewhere the walk goes through ``pyarrow.fs`` and leaves
+    them NULL.
     """
-    top = strip_scheme_text(qualify(spark, root)).rstrip("/")
+    qualified = qualify(spark, root).rstrip("/")
+    if posix is None:
+        posix = qualified.startswith("file:")
+    top = strip_scheme_text(qualified) if posix else qualified
+    lister = _list_children if posix else _list_children_arrow
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(checkpoint_root(spark))
     slots = sc.defaultParallelism
     frontier = spark.createDataFrame([(top,)], "path string")
     found = []
-    if os.path.isfile(top):
+    if posix and os.path.isfile(top):
         st = os.stat(top)
         found.append(spark.createDataFrame(
             [(top, False, st.st_size, pd.Timestamp(st.st_mtime_ns // 1000, unit="us", tz="UTC").to_pydatetime(), None, None, None)],
@@ -120,7 +146,7 @@ def complete_inventory(spark: SparkSession, root: str, relative_to: str | None =
         ))
         frontier = frontier.limit(0)
     while True:
-        entries = frontier.repartition(slots, "path").mapInPandas(_list_children, ENTRY_SCHEMA).checkpoint()
+        entries = frontier.repartition(slots, "path").mapInPandas(lister, ENTRY_SCHEMA).checkpoint()
         found.append(entries.where(~F.col("is_dir")))
         frontier = entries.where(F.col("is_dir")).select("path")
         if frontier.isEmpty():
@@ -128,7 +154,9 @@ def complete_inventory(spark: SparkSession, root: str, relative_to: str | None =
     files = found[0]
     for part in found[1:]:
         files = files.unionByName(part)
-    base = strip_scheme_text(qualify(spark, relative_to)).rstrip("/") if relative_to else None
+    base = qualify(spark, relative_to).rstrip("/") if relative_to else None
+    if base is not None and posix:
+        base = strip_scheme_text(base)
     return files.select(
         _relative(F.col("path"), base).alias("path"),
         file_name(F.col("path")).alias("name"),
