@@ -55,11 +55,6 @@ def has_hidden_segment(relative: Column) -> Column:
     return relative.rlike(r"(^|/)[_.]")
 
 
-def is_below(path: Column, directory: Column) -> Column:
-    """TRUE when ``path`` lies under ``directory`` (starts with it followed by ``/``)."""
-    return F.startswith(path, F.concat(directory, F.lit("/")))
-
-
 def ancestors(path: Column, stop: Column) -> Column:
     """ARRAY of the directories strictly between ``stop`` and ``path`` plus ``stop``.
 
