@@ -128,3 +128,11 @@ def test_complete_listing_through_arrow(spark, corpus):
     rows = {r.path: r for r in got.collect()}
     assert sorted(rows) == sorted("/in/" + n for n in CORPUS)
     assert rows["/in/file2.txt"].len == len(CORPUS["file2.txt"]) and rows["/in/file2.txt"].owner is None
+
+
+def test_file_inventory_modes(spark, corpus):
+    from wordmill.sources.inventory import file_inventory
+
+    root = os.path.join(corpus, "in")
+    assert file_inventory(spark, root).count() == 5
+    assert file_inventory(spark, root, complete=True).count() == len(CORPUS)

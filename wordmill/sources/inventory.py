@@ -181,3 +181,10 @@ def missed_by_default(complete: DataFrame, default: DataFrame, base_depth_root:
     rel = F.substring(F.col("path"), len(base_depth_root.rstrip("/")) + 2, 1 << 30)
     reason = F.when(has_hidden_segment(rel), "hidden").otherwise("empty")
     return missing.select("path", reason.alias("reason"), "len")
+
+
+def file_inventory(spark: SparkSession, root: str, complete: bool = False, relative_to: str | None = None) -> DataFrame:
+    """Files below ``root`` as a table: the default listing, or the complete walk when asked."""
+    if complete:
+        return complete_inventory(spark, root, relative_to=relative_to)
+    return default_inventory(spark, root, relative_to=relative_to)
