@@ -136,3 +136,18 @@ def test_file_inventory_modes(spark, corpus):
     root = os.path.join(corpus, "in")
     assert file_inventory(spark, root).count() == 5
     assert file_inventory(spark, root, complete=True).count() == len(CORPUS)
+
+
+def test_guard_sees_through_escaped_names(spark, corpus):
+    src = os.path.join(corpus, "my texts")
+    os.makedirs(src)
+    with open(os.path.join(src, "a b.txt"), "wb") as fh:
+        fh.write(b"x y\n")
+    scan = scan_text(spark, os.path.join(src, "*.txt"))
+    from wordmill.sinks.text import input_locations, write_tsv
+    from wordmill.operators.words import count_words, tokenize
+
+    counts = count_words(tokenize(scan.lines))
+    with pytest.raises(UnsafeOutputError):
+        write_tsv(counts, src, inputs=input_locations(scan.lines))
+    assert os.path.exists(os.path.join(src, "a b.txt"))

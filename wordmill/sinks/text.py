@@ -41,8 +41,9 @@ def guard_output(spark: SparkSession, output: str, inputs: list[str]) -> None:
 
 
 def input_locations(df: DataFrame) -> list[str]:
-    """The files a DataFrame reads (as listed by Spark on the driver)."""
-    return list(df.inputFiles())
+    """The files a DataFrame reads, as plain paths (Spark lists them as escaped URIs)."""
+    jvm = df.sparkSession.sparkContext._jvm
+    return [jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(u)).toString() for u in df.inputFiles()]
 
 
 def write_tsv(counts: DataFrame, output: str, inputs: list[str], single_file: bool = False) -> None:
