@@ -67,3 +67,15 @@ def test_sketch_queries_shuffle_no_words(spark):
     for fn in (feed.approx_top_words, corpus.approx_distinct_words):
         plan = plan_text(fn(spark, tables_dir("sf0.001")))
         assert "hashpartitioning(word" not in plan
+
+
+def test_bounded_join_broadcasts_only_within_the_bound(spark):
+    from wordmill.operators.joins import join_bounded
+
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    small = spark.range(0, 1000, 7).withColumnRenamed("id", "k")
+    within = join_bounded(big, small, on="k", how="left_semi", max_rows=1000)
+    beyond = join_bounded(big, small, on="k", how="left_semi", max_rows=10)
+    assert sorted(r.k for r in within.collect()) == sorted(r.k for r in beyond.collect()) == list(range(0, 1000, 7))
+    assert "BroadcastHashJoin" in plan_text(within)
+    assert "broadcast" not in beyond._jdf.queryExecution().analyzed().toString().lower()

@@ -6,7 +6,8 @@ operator first reduces to distinct (snapshot_id, path).
 
 Per-root steps never window over all rows of a root: one root may hold a
 large share of all rows.  The latest snapshot is found by aggregating the
-small set of snapshots and semi-joining it back.
+small set of snapshots and semi-joining it back, broadcast after a size
+check (see ``wordmill.operators.joins``).
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordmill.functions.paths import ancestors, file_name
+from wordmill.operators.joins import join_bounded
 
 
 def distinct_rows(listing: DataFrame) -> DataFrame:
@@ -30,7 +32,7 @@ def snapshots(listing: DataFrame) -> DataFrame:
 def latest_listing(listing: DataFrame) -> DataFrame:
     """Rows of each root's latest snapshot (greatest taken_at), repeated rows once."""
     newest = listing.groupBy("root").agg(F.max("taken_at").alias("taken_at"))
-    return distinct_rows(listing.join(newest, on=["root", "taken_at"], how="left_semi"))
+    return distinct_rows(join_bounded(listing, newest, on=["root", "taken_at"], how="left_semi"))
 
 
 def file_report(listing: DataFrame, spark) -> DataFrame:
@@ -127,7 +129,7 @@ def changes(listing: DataFrame) -> DataFrame:
         F.lead("snapshot_id").over(order).alias("next_id"),
         F.lead("taken_at").over(order).alias("next_taken_at"),
     )
-    row = files.join(succ, on="snapshot_id")
+    row = join_bounded(files, succ, on="snapshot_id")
 
     def side(after: bool, sid, taken):
         return F.struct(sid.alias("snapshot_id"), taken.alias("taken_at"), F.lit(after).alias("after"))

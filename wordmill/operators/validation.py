@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordmill.functions.text import strip_bom
+from wordmill.operators.joins import join_bounded
 from wordmill.sources.stored_files import inflated_content, is_gzip_path
 
 QUARANTINED = ("null_content", "corrupt_gzip")
@@ -51,8 +52,8 @@ def write_quarantine(report: DataFrame, path: str, key: str = "file_id") -> None
 def skip_quarantined(files: DataFrame, quarantined: DataFrame, key: str = "file_id") -> DataFrame:
     """Files not listed in a quarantine table.
 
-    A left anti join on the file key.  The quarantine holds a small share of
-    the files; adaptive execution sees its real size at run time and
-    broadcasts it when it is small, otherwise both sides are shuffled.
+    A left anti join on the file key.  The quarantine usually holds a small
+    share of the files and is then broadcast after a size check; beyond the
+    bound both sides are shuffled.
     """
-    return files.join(quarantined.select(key).distinct(), on=key, how="left_anti")
+    return join_bounded(files, quarantined.select(key).distinct(), on=key, how="left_anti")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wordmill.functions.results import parse_tsv_line, parse_tuple_line
 from wordmill.functions.times import RUN_STAMP_FORMAT, parse_utc
+from wordmill.operators.joins import join_bounded
 from wordmill.sources.tables import read_table
 
 RANKED_PREFIX = "/out/ranked/"
@@ -81,7 +82,7 @@ def latest_run_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     parsed = _parsed(spark, tables_dir).where(F.col("kind") == "ranked")
     newest = parsed.where(F.col("run_time").isNotNull()).agg(F.max("run_time").alias("run_time"))
-    run = parsed.join(newest, on="run_time", how="left_semi").where(F.col("cnt").isNotNull())
+    run = join_bounded(parsed, newest, on="run_time", how="left_semi").where(F.col("cnt").isNotNull())
     in_part = Window.partitionBy("part_file").orderBy("line_no")
     numbered = run.select("run_time", "part_file", "word", "cnt", F.row_number().over(in_part).alias("k"))
     sizes = run.groupBy("part_file").agg(F.count(F.lit(1)).alias("n"))
@@ -89,7 +90,7 @@ def latest_run_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         "part_file",
         (F.sum("n").over(Window.orderBy("part_file").rowsBetween(Window.unboundedPreceding, -1))).alias("before"),
     )
-    return numbered.join(offsets, on="part_file").select(
+    return join_bounded(numbered, offsets, on="part_file").select(
         "run_time",
         (F.coalesce(F.col("before"), F.lit(0)) + F.col("k")).cast("bigint").alias("seq"),
         "word",

@@ -21,6 +21,7 @@ from pyspark.sql.types import BinaryType, LongType, StringType, StructField, Str
 
 from wordmill.functions.paths import depth, has_hidden_segment, strip_scheme, strip_scheme_text
 from wordmill.functions.times import utc_date
+from wordmill.operators.joins import join_bounded
 from wordmill.operators.words import count_words, tokenize
 from wordmill.sinks.versioned import commit, read_part
 from wordmill.sources.stored_files import stored_file_lines
@@ -96,7 +97,7 @@ def merge_batches(
     done = read_part(spark, table, "processed")
     totals = read_part(spark, table, "totals")
     if done is not None:
-        batch = batch.join(done, on=key, how="left_anti")
+        batch = join_bounded(batch, done, on=key, how="left_anti", max_rows=1_000_000)
     batch = batch.cache()
     try:
         if batch.isEmpty():
