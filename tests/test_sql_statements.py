@@ -57,10 +57,11 @@ def test_query_matches_sql(spark, name, scale):
     assert got == expected
 
 
-def test_heavy_hitters_within_bounds(spark):
-    d = tables_dir("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_heavy_hitters_within_bounds(spark, scale):
+    d = tables_dir(scale)
     got = dict(rows(feed.approx_top_words(spark, d)))
-    con = duck("sf0.01")
+    con = duck(scale)
     exact = dict(con.execute(f"""
         WITH m AS (SELECT * FROM line_feed QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY attempt) = 1),
         lines AS (SELECT unnest(regexp_split_to_array(regexp_replace(line, '(\\r\\n|\\r|\\n)\\z', ''), '\\r\\n|\\r|\\n')) AS line
