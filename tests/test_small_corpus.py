@@ -151,3 +151,17 @@ def test_guard_sees_through_escaped_names(spark, corpus):
     with pytest.raises(UnsafeOutputError):
         write_tsv(counts, src, inputs=input_locations(scan.lines))
     assert os.path.exists(os.path.join(src, "a b.txt"))
+
+
+def test_damaged_gzip_is_skipped_or_fails(spark, corpus):
+    src = os.path.join(corpus, "gz")
+    os.makedirs(src)
+    with open(os.path.join(src, "ok.txt.gz"), "wb") as fh:
+        fh.write(gzip.compress(b"fine\n"))
+    with open(os.path.join(src, "cut.txt.gz"), "wb") as fh:
+        # Made-up damage: a gzip stream cut short on purpose.
+        fh.write(gzip.compress(b"never complete\n" * 500)[:-12])
+    scan = scan_text(spark, src, relative_to=corpus)
+    assert [r.line for r in scan.lines.collect()] == ["fine"] and scan.skipped == ["/gz/cut.txt.gz"]
+    with pytest.raises(Exception):
+        scan_text(spark, src, skip_damaged_gzip=False).lines.collect()

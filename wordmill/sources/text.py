@@ -102,6 +102,7 @@ def scan_text(
     paths: str | list[str],
     recursive: bool = False,
     relative_to: str | None = None,
+    skip_damaged_gzip: bool = True,
 ) -> TextScan:
     """Lines of the visible files matched by ``paths``: (path, line).
 
@@ -111,13 +112,20 @@ def scan_text(
     matches nothing is an error (``PATH_NOT_FOUND``).  ``path`` in the result
     is the file's location as plain text, relative to ``relative_to`` when
     given (e.g. ``/corpus/a/b.txt`` under a mount point).
+
+    ``skip_damaged_gzip`` checks every in-scope ``.gz`` file first and leaves
+    damaged ones out (reported in ``skipped``).  Turning it off saves that
+    extra read of the gzip files; a damaged file then fails the job rather
+    than being read half-way.
     """
     patterns = _as_list(paths)
     reader = spark.read.option("recursiveFileLookup", "true")
     raw = reader.text(patterns)
     uri = F.col("_metadata.file_path")
     raw = raw.where(_in_scope(spark, uri, patterns, recursive))
-    damaged = [r.uri for r in damaged_gzip_files(spark, patterns, recursive).collect()]
+    damaged = []
+    if skip_damaged_gzip:
+        damaged = [r.uri for r in damaged_gzip_files(spark, patterns, recursive).collect()]
     if damaged:
         raw = raw.where(~uri.isin(damaged))
     skipped = [_plain(spark, u) for u in damaged]
