@@ -126,3 +126,11 @@ def test_quarantine_is_written_and_skipped(spark, scratch):
     kept = skip_quarantined(files, held)
     assert kept.count() == files.count() - len(expected)
     assert {r.file_id for r in kept.collect()}.isdisjoint({k for k, _ in expected})
+
+
+def test_quarantined_word_count(spark, scratch):
+    d = tables_dir("sf0.01")
+    table = str(scratch / "q")
+    got = dict(rows(corpus.quarantined_word_count(spark, d, quarantine_table=table)))
+    assert got == dict(corpus_word_counts(d))
+    assert spark.read.parquet(table).count() > 0
