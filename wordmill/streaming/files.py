@@ -12,7 +12,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,6 +76,19 @@ def batch_dates(files: DataFrame, spark: SparkSession, time_col: str = "modifica
     return [r.d for r in days.collect()]
 
 
+def _on_days(ts, days: list[date]):
+    """TRUE for timestamps within the given UTC days, as ranges on the raw column.
+
+    Plain comparisons with instants are pushed down to the Parquet scan, which
+    then skips row groups whose modification times lie outside the days.
+    """
+    cond = F.lit(False)
+    for d in sorted(set(days)):
+        start = datetime(d.year, d.month, d.day, tzinfo=timezone.utc)
+        cond = cond | ((ts >= F.lit(start)) & (ts < F.lit(start + timedelta(days=1))))
+    return cond
+
+
 def merge_batches(
     spark: SparkSession,
     files: DataFrame,
@@ -91,9 +104,7 @@ def merge_batches(
     the latest day that contained the word) and their keys recorded.  Returns
     the committed version, or None when there was nothing new.
     """
-    batch = files.where(utc_date(F.col(time_col), spark).isin(days)).withColumn(
-        "batch", utc_date(F.col(time_col), spark)
-    )
+    batch = files.where(_on_days(F.col(time_col), days)).withColumn("batch", utc_date(F.col(time_col), spark))
     done = read_part(spark, table, "processed")
     totals = read_part(spark, table, "totals")
     if done is not None:
