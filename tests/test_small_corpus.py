@@ -165,3 +165,26 @@ def test_damaged_gzip_is_skipped_or_fails(spark, corpus):
     assert [r.line for r in scan.lines.collect()] == ["fine"] and scan.skipped == ["/gz/cut.txt.gz"]
     with pytest.raises(Exception):
         scan_text(spark, src, skip_damaged_gzip=False).lines.collect()
+
+
+def test_table_copy_modes(spark, corpus):
+    from wordmill.sinks.text import copy_table
+
+    src = os.path.join(corpus, "table")
+    # Made-up rows with a null, an empty string and an exact duplicate.
+    rows = [(1, "a b"), (2, None), (2, None), (3, "")]
+    spark.createDataFrame(rows, "id long, line string").coalesce(1).write.parquet(src)
+    before = sorted(os.listdir(src))
+    target = os.path.join(corpus, "copy_table")
+    copy_table(spark, src, target)
+    got = spark.read.parquet(target)
+    assert sorted(tuple(r) for r in got.collect(), key=repr) == sorted(rows, key=repr)
+    with pytest.raises(FileExistsError):
+        copy_table(spark, src, target)
+    copy_table(spark, src, target, mode="append")
+    assert spark.read.parquet(target).count() == 2 * len(rows)
+    with pytest.raises(UnsafeOutputError):
+        copy_table(spark, src, src, mode="overwrite")
+    with pytest.raises(UnsafeOutputError):
+        copy_table(spark, src, corpus, mode="overwrite")
+    assert sorted(os.listdir(src)) == before
