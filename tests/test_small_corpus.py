@@ -178,7 +178,7 @@ def test_table_copy_modes(spark, corpus):
     target = os.path.join(corpus, "copy_table")
     copy_table(spark, src, target)
     got = spark.read.parquet(target)
-    assert sorted(tuple(r) for r in got.collect(), key=repr) == sorted(rows, key=repr)
+    assert sorted((tuple(r) for r in got.collect()), key=repr) == sorted(rows, key=repr)
     with pytest.raises(FileExistsError):
         copy_table(spark, src, target)
     copy_table(spark, src, target, mode="append")
