@@ -62,6 +62,15 @@ def default_inventory(spark: SparkSession, root: str, relative_to: str | None =
     )
 
 
+# Entries handed back to Spark at a time, so a huge directory never sits in memory whole.
+_CHUNK = 50_000
+_ENTRY_COLUMNS = ["path", "is_dir", "len", "modification_time", "owner", "group_name", "permission"]
+
+
+def _entries(rows) -> pd.DataFrame:
+    return pd.DataFrame(rows, columns=_ENTRY_COLUMNS)
+
+
 def _list_children_arrow(batches):
     """Entries directly inside each directory, through ``pyarrow.fs`` (runs on executors).
 
@@ -70,15 +79,18 @@ def _list_children_arrow(batches):
     """
     from pyarrow import fs as pafs
 
+    out = []
     for pdf in batches:
-        out = []
         for d in pdf["path"]:
             filesystem, base = pafs.FileSystem.from_uri(d)
             for info in filesystem.get_file_info(pafs.FileSelector(base)):
                 is_dir = info.type == pafs.FileType.Directory
                 mtime = pd.Timestamp(info.mtime_ns // 1000, unit="us", tz="UTC") if info.mtime_ns is not None else None
                 out.append((d.rstrip("/") + "/" + info.base_name, is_dir, 0 if is_dir else info.size, mtime, None, None, None))
-        yield pd.DataFrame(out, columns=["path", "is_dir", "len", "modification_time", "owner", "group_name", "permission"])
+                if len(out) >= _CHUNK:
+                    yield _entries(out)
+                    out = []
+    yield _entries(out)
 
 
 def _list_children(batches):
@@ -98,8 +110,8 @@ def _list_children(batches):
         except KeyError:
             return str(gid)
 
+    out = []
     for pdf in batches:
-        out = []
         for d in pdf["path"]:
             with os.scandir(d) as it:
                 for e in it:
@@ -110,7 +122,10 @@ def _list_children(batches):
                         pd.Timestamp(st.st_mtime_ns // 1000, unit="us", tz="UTC"),
                         owner_of(st.st_uid), group_of(st.st_gid), stat.filemode(st.st_mode)[1:],
                     ))
-        yield pd.DataFrame(out, columns=["path", "is_dir", "len", "modification_time", "owner", "group_name", "permission"])
+                    if len(out) >= _CHUNK:
+                        yield _entries(out)
+                        out = []
+    yield _entries(out)
 
 
 def complete_inventory(
