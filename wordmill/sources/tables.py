@@ -23,7 +23,13 @@ def spread(df: DataFrame) -> DataFrame:
     shuffling a large corpus just to re-balance it would cost more than it
     saves.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without the RDD API (Spark Connect) keep the scan as it is;
+        # spreading only balances work, it never changes results.
+        return df
+    if partitions < slots:
         return df.repartition(3 * slots)
     return df
