@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordmill.operators.joins import join_bounded
 from wordmill.operators.snapshots import distinct_rows, snapshots
 from wordmill.sinks.versioned import commit, read_part
 
@@ -34,12 +35,21 @@ def merge_snapshots(spark: SparkSession, table: str, listing: DataFrame) -> int:
     applied_in = snapshots(listing)
     rows = read_part(spark, table, "paths")
     applied = read_part(spark, table, "snapshots")
+    untouched = None
     if rows is not None:
-        incoming = rows.select(*incoming.columns).unionByName(incoming)
+        # Only roots that the incoming snapshots list can change; the others
+        # are carried into the new version without being shuffled.
+        roots = applied_in.select("root").distinct()
+        stored = rows.select("root", "path", *VALUES, "listed_at", "first_seen")
+        untouched = join_bounded(stored, roots, on="root", how="left_anti")
+        touched = join_bounded(stored, roots, on="root", how="left_semi")
+        incoming = touched.select(*incoming.columns).unionByName(incoming)
         applied_in = applied.unionByName(applied_in)
     newest = F.max_by(F.struct(*VALUES, "listed_at"), "listed_at")
     merged = incoming.groupBy("root", "path").agg(newest.alias("v"), F.min("first_seen").alias("first_seen"))
     merged = merged.select("root", "path", *[F.col(f"v.{c}").alias(c) for c in [*VALUES, "listed_at"]], "first_seen")
+    if untouched is not None:
+        merged = merged.unionByName(untouched)
     return commit(spark, table, {"paths": merged, "snapshots": applied_in.distinct()})
 
 
