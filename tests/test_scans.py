@@ -18,7 +18,7 @@ from wordmill.sources.text import scan_text
 # marks, invalid UTF-8 and non-ASCII text.
 PIECES = [b"a", b"b c", b" ", b"\r", b"\n", b"\r\n", b"\xef\xbb\xbf", b"\xff\xfe", b"\xc3\xa9", b"\xe2\x82", b"\t"]
 body = st.lists(st.sampled_from(PIECES), max_size=12).map(b"".join)
-name = st.sampled_from(["x.txt", "y.log", "_h.txt", ".d.txt", "z.txt.gz", "cut.txt.gz", "multi.txt.gz", "e.txt", "n"])
+name = st.sampled_from(["x.txt", "y.log", "_h.txt", ".d.txt", "z.txt.gz", "cut.txt.gz", "multi.txt.gz", "zero.txt.gz", "e.txt", "n"])
 entry = st.tuples(st.sampled_from(["d1", "d2", "d1/sub", "_hid"]), name, body)
 
 
@@ -34,7 +34,10 @@ def write_tree(root: str, entries) -> dict[str, bytes | None]:
     for d, n, data in entries:
         path = f"{root}/{d}/{n}"
         os.makedirs(os.path.dirname(path), exist_ok=True)
-        if n.endswith(".gz"):
+        if n.startswith("zero"):
+            open(path, "wb").close()
+            plain[path] = b""
+        elif n.endswith(".gz"):
             packed = gzip.compress(data)
             if n.startswith("multi"):
                 packed = gzip.compress(data[: len(data) // 2]) + gzip.compress(data[len(data) // 2:])
