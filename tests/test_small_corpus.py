@@ -149,7 +149,7 @@ def test_guard_sees_through_escaped_names(spark, corpus):
 
     counts = count_words(tokenize(scan.lines))
     with pytest.raises(UnsafeOutputError):
-        write_tsv(counts, src, inputs=input_locations(scan.lines))
+        write_tsv(counts, src, input_uris=input_locations(scan.lines))
     assert os.path.exists(os.path.join(src, "a b.txt"))
 
 

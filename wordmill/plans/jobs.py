@@ -43,7 +43,7 @@ def word_count_by_word(
     """
     scan = scan_text(spark, inputs)
     counts = sort_by_word(counted_words(scan))
-    write_tsv(counts, output, inputs=input_locations(scan.lines) + scan.paths, single_file=single_file)
+    write_tsv(counts, output, inputs=scan.paths, single_file=single_file, input_uris=input_locations(scan.lines))
     return JobReport(output=output, skipped=scan.skipped)
 
 

@@ -8,12 +8,15 @@ writer (the CSV writer would quote empty words and words holding a tab).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordmill.functions.paths import strip_scheme_text
 from wordmill.functions.results import format_tsv_line, format_tuple_line, parse_tsv_line, parse_tuple_line
 from wordmill.functions.times import run_stamp
-from wordmill.sinks.fs import exists, qualify
+from wordmill.sinks.fs import exists, qualify, to_uri
 
 
 class UnsafeOutputError(ValueError):
@@ -26,37 +29,53 @@ def _segments_contain(outer: str, inner: str) -> bool:
     return inner == outer or inner.startswith(outer + "/")
 
 
-def guard_output(spark: SparkSession, output: str, inputs: list[str]) -> None:
+def guard_output(
+    spark: SparkSession, output: str, inputs: Sequence[str] = (), input_uris: Sequence[str] = ()
+) -> None:
     """Refuse an output location equal to, or containing, any input location.
 
     Overwriting deletes the output location before the job reads its input,
-    so such a job would destroy its own input and then fail.  Locations are
-    compared fully qualified and by whole path segments, so ``/a/out`` is not
-    taken for a parent of ``/a/output``.
+    so such a job would destroy its own input and then fail.  ``inputs`` are
+    plain paths or patterns (qualified one by one); ``input_uris`` are file
+    URIs as Spark lists them, compared as text with the output's URI form, so
+    even millions of input files cost no call per file.  Locations are
+    compared by whole path segments, so ``/a/out`` is not taken for a parent
+    of ``/a/output``.
     """
     out = qualify(spark, output)
     for src in inputs:
         if _segments_contain(out, qualify(spark, src)):
             raise UnsafeOutputError(f"output {output} equals or contains input {src}")
+    # Spark writes file URIs as file:/p or file:///p; compare the escaped paths.
+    out_uri = strip_scheme_text(to_uri(spark, output))
+    for uri in input_uris:
+        if _segments_contain(out_uri, strip_scheme_text(uri)):
+            raise UnsafeOutputError(f"output {output} equals or contains input {uri}")
 
 
 def input_locations(df: DataFrame) -> list[str]:
-    """The files a DataFrame reads, as plain paths (Spark lists them as escaped URIs)."""
-    jvm = df.sparkSession.sparkContext._jvm
-    return [jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(u)).toString() for u in df.inputFiles()]
+    """The files a DataFrame reads, as the URIs Spark lists on the driver."""
+    return list(df.inputFiles())
 
 
-def write_tsv(counts: DataFrame, output: str, inputs: list[str], single_file: bool = False) -> None:
+def write_tsv(
+    counts: DataFrame,
+    output: str,
+    inputs: Sequence[str] = (),
+    single_file: bool = False,
+    input_uris: Sequence[str] = (),
+) -> None:
     """Replace ``output`` with ``word<TAB>count`` lines, keeping the row order.
 
     The previous output, stale files included, is removed by Spark's
-    overwrite.  ``inputs`` are the locations the counts were computed from;
-    an output equal to or containing one of them is refused.  For an ordered
+    overwrite.  ``inputs`` (paths) and ``input_uris`` (Spark's file URIs)
+    are the locations the counts were computed from; an output equal to or
+    containing one of them is refused.  For an ordered
     DataFrame the part files, read in name order, keep the order; with
     ``single_file`` the ordered partitions are concatenated into one file.
     """
     spark = counts.sparkSession
-    guard_output(spark, output, inputs)
+    guard_output(spark, output, inputs, input_uris)
     lines = counts.select(format_tsv_line(F.col("word"), F.col("cnt")).alias("value"))
     if single_file:
         lines = lines.coalesce(1)
@@ -108,7 +127,10 @@ def copy_dataset(
         raise ValueError(f"unsupported copy mode {mode}")
     spark = df.sparkSession
     if mode == "overwrite":
-        guard_output(spark, target, sources if sources is not None else input_locations(df))
+        if sources is not None:
+            guard_output(spark, target, inputs=sources)
+        else:
+            guard_output(spark, target, input_uris=input_locations(df))
     if mode == "errorifexists" and exists(spark, target):
         raise FileExistsError(f"copy target {target} already exists")
     df.write.format(fmt).mode(mode).save(target)
