@@ -37,7 +37,7 @@ class TextScan:
     paths: list[str]
 
 
-def _static_prefix(pattern: str) -> str:
+def static_prefix(pattern: str) -> str:
     """The directory part of a pattern before its first glob character."""
     m = _GLOB_CHARS.search(pattern)
     if not m:
@@ -66,7 +66,7 @@ def _in_scope(spark: SparkSession, uri: Column, patterns: list[str], recursive:
     """
     cond = F.lit(False)
     for p in patterns:
-        prefix = to_uri(spark, _static_prefix(p)).rstrip("/")
+        prefix = to_uri(spark, static_prefix(p)).rstrip("/")
         keep = _visible_below(uri, prefix)
         if not recursive:
             keep = keep & (depth(uri) <= F.lit(to_uri(spark, p).rstrip("/").count("/") + 1))

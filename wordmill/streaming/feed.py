@@ -42,7 +42,8 @@ def feed_stream(spark: SparkSession, landing: str, schema: StructType, files_per
     return reader.parquet(landing)
 
 
-def _trigger(writer, once: bool):
+def with_trigger(writer, once: bool):
+    """Process what is available now and stop (``once``), or poll every 10 seconds."""
     return writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
 
 
@@ -79,7 +80,7 @@ def land_batch(batch: DataFrame, table: str) -> None:
 def start_ingest(stream: DataFrame, table: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Land a feed stream in ``table`` (partitioned by event_date), each message once."""
     writer = stream.writeStream.foreachBatch(lambda df, _: land_batch(df, table)).option("checkpointLocation", checkpoint)
-    return _trigger(writer, once).start()
+    return with_trigger(writer, once).start()
 
 
 def landed_stream(spark: SparkSession, table: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -104,7 +105,7 @@ def start_word_totals(messages: DataFrame, table: str, checkpoint: str, once: bo
         .foreachBatch(lambda df, batch_id: write_changes(df, batch_id, table))
         .option("checkpointLocation", checkpoint)
     )
-    return _trigger(writer, once).start()
+    return with_trigger(writer, once).start()
 
 
 def start_hourly_counts(
@@ -128,4 +129,4 @@ def start_hourly_counts(
         out.writeStream.outputMode("append").format("parquet")
         .option("path", table).option("checkpointLocation", checkpoint)
     )
-    return _trigger(writer, once).start()
+    return with_trigger(writer, once).start()

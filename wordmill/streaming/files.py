@@ -25,8 +25,9 @@ from wordmill.operators.joins import join_bounded
 from wordmill.operators.words import count_words, tokenize
 from wordmill.sinks.versioned import commit, read_part
 from wordmill.sources.stored_files import stored_file_lines
+from wordmill.sources.text import static_prefix
 from wordmill.streaming.changelog import write_changes
-from wordmill.streaming.feed import _trigger
+from wordmill.streaming.feed import with_trigger
 
 # Columns of Spark's binaryFile source.
 BINARY_FILE_SCHEMA = StructType([
@@ -49,7 +50,7 @@ def watched_files(spark: SparkSession, pattern: str, files_per_batch: int | None
     files = reader.load(pattern)
     plain = strip_scheme(F.col("path"))
     limit = strip_scheme_text(pattern.rstrip("/")).count("/") + 1
-    top = strip_scheme_text(pattern.split("*", 1)[0].rstrip("/"))
+    top = strip_scheme_text(static_prefix(pattern))
     rel = F.substring(plain, len(top) + 2, 1 << 30)
     keep = (depth(plain) <= F.lit(limit)) & ~has_hidden_segment(rel)
     return files.where(keep).select(plain.alias("path"), "content")
@@ -67,7 +68,7 @@ def start_file_word_totals(files: DataFrame, table: str, checkpoint: str, once:
         .foreachBatch(lambda df, batch_id: write_changes(df, batch_id, table))
         .option("checkpointLocation", checkpoint)
     )
-    return _trigger(writer, once).start()
+    return with_trigger(writer, once).start()
 
 
 def batch_dates(files: DataFrame, spark: SparkSession, time_col: str = "modification_time") -> list[date]:
