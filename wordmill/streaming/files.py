@@ -111,23 +111,35 @@ def merge_batches(
     if done is not None:
         batch = join_bounded(batch, done, on=key, how="left_anti", max_rows=1_000_000)
     batch = batch.cache()
+    new = None
     try:
         if batch.isEmpty():
             return None
         lines = stored_file_lines(batch, keep=(key, "batch"), numbered=False)
         counts = count_words(tokenize(lines, keep=["batch"]), by=["batch"])
-        new = counts.groupBy("word").agg(F.sum("cnt").alias("cnt"), F.max("batch").alias("last_batch"))
+        new = counts.groupBy("word").agg(F.sum("cnt").alias("cnt"), F.max("batch").alias("last_batch")).cache()
+        merged = new
         if totals is not None:
-            new = totals.unionByName(new)
-        merged = new.groupBy("word").agg(
+            # Only words of this batch change.  When the batch's vocabulary is
+            # small enough to broadcast, the stored totals are split without a
+            # shuffle and only the touched words are grouped again.
+            words = new.select("word")
+            touched = join_bounded(totals, words, on="word", how="left_semi")
+            untouched = join_bounded(totals, words, on="word", how="left_anti")
+            merged = touched.unionByName(new)
+        merged = merged.groupBy("word").agg(
             F.sum("cnt").cast("bigint").alias("cnt"), F.max("last_batch").alias("last_batch")
         )
+        if totals is not None:
+            merged = merged.unionByName(untouched.select("word", "cnt", "last_batch"))
         seen = batch.select(key)
         if done is not None:
             seen = done.unionByName(seen)
         return commit(spark, table, {"totals": merged, "processed": seen})
     finally:
         batch.unpersist()
+        if new is not None:
+            new.unpersist()
 
 
 def run_daily_batches(
