@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordmill.operators.joins import join_bounded
+from wordmill.operators.joins import fits_broadcast
 from wordmill.operators.snapshots import distinct_rows, snapshots
 from wordmill.sinks.versioned import commit, read_part
 
@@ -37,13 +37,15 @@ def merge_snapshots(spark: SparkSession, table: str, listing: DataFrame) -> int:
     applied = read_part(spark, table, "snapshots")
     untouched = None
     if rows is not None:
-        # Only roots that the incoming snapshots list can change; the others
-        # are carried into the new version without being shuffled.
+        # Only roots that the incoming snapshots list can change; when those
+        # roots fit a broadcast, the others are carried into the new version
+        # without being shuffled.
         roots = applied_in.select("root").distinct()
         stored = rows.select("root", "path", *VALUES, "listed_at", "first_seen")
-        untouched = join_bounded(stored, roots, on="root", how="left_anti")
-        touched = join_bounded(stored, roots, on="root", how="left_semi")
-        incoming = touched.select(*incoming.columns).unionByName(incoming)
+        if fits_broadcast(roots):
+            untouched = stored.join(F.broadcast(roots), on="root", how="left_anti")
+            stored = stored.join(F.broadcast(roots), on="root", how="left_semi")
+        incoming = stored.select(*incoming.columns).unionByName(incoming)
         applied_in = applied.unionByName(applied_in)
     newest = F.max_by(F.struct(*VALUES, "listed_at"), "listed_at")
     merged = incoming.groupBy("root", "path").agg(newest.alias("v"), F.min("first_seen").alias("first_seen"))

@@ -22,6 +22,11 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 100_000
 
 
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (counted no further than ``max_rows + 1``)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def join_bounded(
     big: DataFrame,
     small: DataFrame,
@@ -30,6 +35,6 @@ def join_bounded(
     max_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """``big.join(small, on, how)``, broadcasting ``small`` when it has at most ``max_rows`` rows."""
-    if small.limit(max_rows + 1).count() > max_rows:
+    if not fits_broadcast(small, max_rows):
         return big.join(small, on=on, how=how)
     return big.join(F.broadcast(small), on=on, how=how)

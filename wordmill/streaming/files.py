@@ -21,7 +21,7 @@ from pyspark.sql.types import BinaryType, LongType, StringType, StructField, Str
 
 from wordmill.functions.paths import depth, has_hidden_segment, strip_scheme, strip_scheme_text
 from wordmill.functions.times import utc_date
-from wordmill.operators.joins import join_bounded
+from wordmill.operators.joins import fits_broadcast, join_bounded
 from wordmill.operators.words import count_words, tokenize
 from wordmill.sinks.versioned import commit, read_part
 from wordmill.sources.stored_files import stored_file_lines
@@ -118,19 +118,21 @@ def merge_batches(
         lines = stored_file_lines(batch, keep=(key, "batch"), numbered=False)
         counts = count_words(tokenize(lines, keep=["batch"]), by=["batch"])
         new = counts.groupBy("word").agg(F.sum("cnt").alias("cnt"), F.max("batch").alias("last_batch")).cache()
-        merged = new
+        merged, untouched = new, None
         if totals is not None:
-            # Only words of this batch change.  When the batch's vocabulary is
-            # small enough to broadcast, the stored totals are split without a
-            # shuffle and only the touched words are grouped again.
-            words = new.select("word")
-            touched = join_bounded(totals, words, on="word", how="left_semi")
-            untouched = join_bounded(totals, words, on="word", how="left_anti")
-            merged = touched.unionByName(new)
+            if fits_broadcast(new):
+                # Only words of this batch change: split the stored totals by a
+                # broadcast of the batch's words, without shuffling them, and
+                # group only the touched words again.
+                words = F.broadcast(new.select("word"))
+                untouched = totals.join(words, on="word", how="left_anti")
+                merged = totals.join(words, on="word", how="left_semi").unionByName(new)
+            else:
+                merged = totals.unionByName(new)
         merged = merged.groupBy("word").agg(
             F.sum("cnt").cast("bigint").alias("cnt"), F.max("last_batch").alias("last_batch")
         )
-        if totals is not None:
+        if untouched is not None:
             merged = merged.unionByName(untouched.select("word", "cnt", "last_batch"))
         seen = batch.select(key)
         if done is not None:
