@@ -79,3 +79,16 @@ def test_bounded_join_broadcasts_only_within_the_bound(spark):
     assert sorted(r.k for r in within.collect()) == sorted(r.k for r in beyond.collect()) == list(range(0, 1000, 7))
     assert "BroadcastHashJoin" in plan_text(within)
     assert "broadcast" not in beyond._jdf.queryExecution().analyzed().toString().lower()
+
+
+COUNTING = [
+    "word_count_from_column", "document_counts_summed_by_source", "word_count_per_source",
+    "event_time_window_word_count", "word_count_per_directory", "top_k_words", "distinct_word_count",
+    "directory_size_rollup", "storage_usage_by_owner", "run_directory_catalog", "merge_run_outputs",
+]
+
+
+@pytest.mark.parametrize("name", COUNTING)
+def test_counts_combine_inside_tasks_before_shuffling(spark, name):
+    text = formatted(TABLE_QUERIES[name](spark, tables_dir("sf0.001")))
+    assert "partial_" in text
