@@ -42,9 +42,9 @@ def feed_stream(spark: SparkSession, landing: str, schema: StructType, files_per
     return reader.parquet(landing)
 
 
-def with_trigger(writer, once: bool):
-    """Process what is available now and stop (``once``), or poll every 10 seconds."""
-    return writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
+def with_trigger(writer, once: bool, interval: str = "10 seconds"):
+    """Process what is available now and stop (``once``), or run a micro-batch every ``interval``."""
+    return writer.trigger(availableNow=True) if once else writer.trigger(processingTime=interval)
 
 
 def land_batch(batch: DataFrame, table: str) -> None:
@@ -77,10 +77,12 @@ def land_batch(batch: DataFrame, table: str) -> None:
         msgs.unpersist()
 
 
-def start_ingest(stream: DataFrame, table: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+def start_ingest(
+    stream: DataFrame, table: str, checkpoint: str, once: bool = True, interval: str = "10 seconds"
+) -> StreamingQuery:
     """Land a feed stream in ``table`` (partitioned by event_date), each message once."""
     writer = stream.writeStream.foreachBatch(lambda df, _: land_batch(df, table)).option("checkpointLocation", checkpoint)
-    return with_trigger(writer, once).start()
+    return with_trigger(writer, once, interval).start()
 
 
 def landed_stream(spark: SparkSession, table: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -91,7 +93,9 @@ def landed_stream(spark: SparkSession, table: str, schema: StructType, files_per
     return reader.parquet(table)
 
 
-def start_word_totals(messages: DataFrame, table: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+def start_word_totals(
+    messages: DataFrame, table: str, checkpoint: str, once: bool = True, interval: str = "10 seconds"
+) -> StreamingQuery:
     """Keep running word counts of a message stream (column ``line``).
 
     A streaming aggregation holds the totals in the checkpointed state store;
@@ -105,11 +109,16 @@ def start_word_totals(messages: DataFrame, table: str, checkpoint: str, once: bo
         .foreachBatch(lambda df, batch_id: write_changes(df, batch_id, table))
         .option("checkpointLocation", checkpoint)
     )
-    return with_trigger(writer, once).start()
+    return with_trigger(writer, once, interval).start()
 
 
 def start_hourly_counts(
-    stream: DataFrame, table: str, checkpoint: str, lateness: str = "2 hours", once: bool = True
+    stream: DataFrame,
+    table: str,
+    checkpoint: str,
+    lateness: str = "2 hours",
+    once: bool = True,
+    interval: str = "10 seconds",
 ) -> StreamingQuery:
     """Word counts per event-time hour, each hour written once it is final.
 
@@ -129,4 +138,4 @@ def start_hourly_counts(
         out.writeStream.outputMode("append").format("parquet")
         .option("path", table).option("checkpointLocation", checkpoint)
     )
-    return with_trigger(writer, once).start()
+    return with_trigger(writer, once, interval).start()

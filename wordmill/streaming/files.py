@@ -56,7 +56,9 @@ def watched_files(spark: SparkSession, pattern: str, files_per_batch: int | None
     return files.where(keep).select(plain.alias("path"), "content")
 
 
-def start_file_word_totals(files: DataFrame, table: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+def start_file_word_totals(
+    files: DataFrame, table: str, checkpoint: str, once: bool = True, interval: str = "10 seconds"
+) -> StreamingQuery:
     """Running word counts of a stream of files (path, content), as a changelog in ``table``.
 
     Damaged ``.gz`` files are skipped; see ``wordmill.sources.stored_files``.
@@ -68,7 +70,7 @@ def start_file_word_totals(files: DataFrame, table: str, checkpoint: str, once:
         .foreachBatch(lambda df, batch_id: write_changes(df, batch_id, table))
         .option("checkpointLocation", checkpoint)
     )
-    return with_trigger(writer, once).start()
+    return with_trigger(writer, once, interval).start()
 
 
 def batch_dates(files: DataFrame, spark: SparkSession, time_col: str = "modification_time") -> list[date]:
