@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordmill.llm import language, quality
+from wordmill.llm.decontamination import benchmark_passages
 from wordmill.llm.exact_dedup import exact_duplicates
 from wordmill.llm.mixing import WORD, mixed
 from wordmill.llm.sharding import sharded
+from wordmill.llm.similar import similar_groups
 from wordmill.sources.tables import read_table
 
 SHARDS = 16
@@ -74,3 +76,13 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     found = language.identified(docs, language.learn(docs.where(~held_out(4, 2))))
     return found.select("doc_id", held_out(4, 2).alias("held_out"), "lang_pred", "score")
+
+
+def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents linked by at least 90 % common 3-word shingles."""
+    return similar_groups(read_table(spark, tables_dir, "documents"), n=3, percent=90)
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and where it begins."""
+    return benchmark_passages(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
