@@ -9,8 +9,11 @@ from wordmill.llm import language, quality
 from wordmill.llm.decontamination import benchmark_passages
 from wordmill.llm.exact_dedup import exact_duplicates
 from wordmill.llm.mixing import WORD, mixed
+from wordmill.llm.passages import without_repeats
 from wordmill.llm.sharding import sharded
 from wordmill.llm.similar import similar_groups
+from wordmill.llm.substrings import without_repeated_strings
+from wordmill.llm.token_counts import token_counts
 from wordmill.sources.tables import read_table
 
 SHARDS = 16
@@ -86,3 +89,20 @@ def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item and where it begins."""
     return benchmark_passages(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without 50-word passages of earlier documents, as a digest."""
+    found = without_repeats(read_table(spark, tables_dir, "documents"), length=50)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def strings_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without 200-byte strings that occur again, as a digest."""
+    found = without_repeated_strings(read_table(spark, tables_dir, "documents"), length=200)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The number of tokens of every document."""
+    return token_counts(read_table(spark, tables_dir, "documents"))

@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -29,3 +30,17 @@ def stored(df: DataFrame) -> DataFrame:
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).deleteOnExit(folder)
     return spark.read.schema(df.schema).parquet(path)
+
+
+# A side of a join is sent to every task only up to this size.
+BROADCAST_BYTES = 64 << 20
+
+
+def join_lookup(big: DataFrame, small: DataFrame, on: str, width: Column, how: str = "inner") -> DataFrame:
+    """Join ``big`` with a stored table that is usually small, without moving ``big`` where that is so.
+
+    ``width`` gives a row's size in bytes.  Up to ``BROADCAST_BYTES`` in all,
+    ``small`` is broadcast; beyond that both sides are shuffled.
+    """
+    size = small.agg(F.sum(width + 16)).first()[0] or 0
+    return big.join(F.broadcast(small) if size <= BROADCAST_BYTES else small, on, how)
