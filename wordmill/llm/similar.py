@@ -34,6 +34,7 @@ from wordmill.operators.joins import join_bounded
 # Shingles found in more than one of this many documents of a batch are put last, up to COMMON in all.
 COMMON_ONE_IN = 1000
 COMMON = 100_000
+# Bins of the smallest histogram.
 HISTOGRAM = 32
 # Members of a prefix shingle, and of a cluster, that are compared in one block.
 SHINGLE_BLOCK = 4096
@@ -66,6 +67,45 @@ def _common(n: int) -> Callable[[Batches], Batches]:
     return count
 
 
+def _bins(size: int, percent: int) -> int:
+    """Enough bins, a power of two, for unrelated sets of this size to differ by more than similar ones may."""
+    apart = (100 - percent) / (100 + percent)
+    return max(HISTOGRAM, 1 << int(np.ceil(np.log2(max(1.0, 6 * apart * apart * size)))))
+
+
+class Shapes:
+    """Histograms of many sets, in one table for each number of bins."""
+
+    def __init__(self, column: pa.ChunkedArray):
+        data = column.to_pylist()
+        self.bins = np.array([len(d) for d in data])
+        self.row = np.zeros(len(data), np.int64)
+        self.tables = {}
+        for bins in np.unique(self.bins).tolist():
+            own = np.flatnonzero(self.bins == bins)
+            self.row[own] = np.arange(len(own))
+            joined = b"".join(data[i] for i in own.tolist())
+            self.tables[bins] = np.frombuffer(joined, np.uint8).reshape(-1, bins)
+
+    def _folded(self, rows: np.ndarray, bins: int) -> np.ndarray:
+        out = np.zeros((len(rows), bins), np.int32)
+        for own in np.unique(self.bins[rows]).tolist():
+            here = self.bins[rows] == own
+            # Bins are the low bits of a hash, so larger histograms fold onto smaller ones.
+            out[here] = self.tables[own][self.row[rows[here]]].reshape(-1, own // bins, bins).sum(1, dtype=np.int32)
+        return out
+
+    def differences(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """The least number of elements that are in only one of the sets, for each pair."""
+        out = np.zeros(len(x), np.int64)
+        fewest = np.minimum(self.bins[x], self.bins[y])
+        for bins in np.unique(fewest).tolist():
+            own = np.flatnonzero(fewest == bins)
+            for part in np.array_split(own, 1 + len(own) * bins // (1 << 22)):
+                out[part] = np.abs(self._folded(x[part], bins) - self._folded(y[part], bins)).sum(1)
+        return out
+
+
 def _describe(n: int, percent: int, common: Broadcast) -> Callable[[Batches], Batches]:
     """Each document's set: its size, a 128-bit key, a histogram and its prefix."""
 
@@ -78,7 +118,8 @@ def _describe(n: int, percent: int, common: Broadcast) -> Callable[[Batches], Ba
                     own = np.unique(found[begin:end])
                     sizes.append(len(own))
                     keys.append(blake2b(own.tobytes(), digest_size=16).digest() if len(own) else None)
-                    counts = np.bincount((own & np.uint64(HISTOGRAM - 1)).astype(np.int64), minlength=HISTOGRAM)
+                    bins = _bins(len(own), percent)
+                    counts = np.bincount((own & np.uint64(bins - 1)).astype(np.int64), minlength=bins)
                     shapes.append(np.minimum(counts, 255).astype(np.uint8).tobytes())
                     if len(last) and len(own):
                         at = np.minimum(np.searchsorted(last, own), len(last) - 1)
@@ -107,7 +148,7 @@ def _may_link(percent: int) -> Callable[[Batches], Batches]:
             node, size, place, block, low, high = (
                 table.column(c).to_numpy() for c in ("node", "n_shingles", "place", "block", "low", "high")
             )
-            shape = np.frombuffer(b"".join(table.column("shape").to_pylist()), np.uint8).reshape(-1, HISTOGRAM).astype(np.int16)
+            shapes = Shapes(table.column("shape"))
             first, found_a, found_b = np.arange(len(group)), [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             step = 0
             while True:  # pairs of rows that are 1, 2, 3 ... apart, in all groups at once
@@ -125,7 +166,7 @@ def _may_link(percent: int) -> Callable[[Batches], Batches]:
                 most = np.minimum(place[x], place[y]) + np.minimum(size[x] - place[x], size[y] - place[y])
                 fits = most >= shared
                 x, y = x[fits], y[fits]
-                fits = np.abs(shape[x] - shape[y]).sum(1) <= (both - 2 * shared)[fits]
+                fits = shapes.differences(x, y) <= (both - 2 * shared)[fits]
                 found_a.append(node[x[fits]])
                 found_b.append(node[y[fits]])
             a, b = stars(np.concatenate(found_a), np.concatenate(found_b))
