@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordmill.llm.shared import join_lookup, stored
-from wordmill.llm.textbytes import Words, blocks, mix, words
+from wordmill.llm.textbytes import Words, blocks, mix, powers, words
 
 ROUNDS = 14
 Batches = Iterator[pa.RecordBatch]
@@ -124,18 +124,12 @@ def open_windows(found: Words, against: Symbols, length: int) -> np.ndarray:
     return np.flatnonzero((np.cumsum(change)[:n] == 0) & (np.cumsum(fits)[:n] > 0))
 
 
-def _powers(base: int, n: int) -> np.ndarray:
-    steps = np.full(n, base, np.uint64)
-    steps[:1] = 1
-    return np.multiply.accumulate(steps)
-
-
 def window_hashes(found: Words, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Two independent 64-bit hashes of the ``length`` words from each start."""
     out = []
     for base in (_FIRST, _SECOND):
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(found.hashes * _powers(base, len(found.hashes)), dtype=np.uint64)])
-        out.append(mix((sums[starts + length] - sums[starts]) * _powers(pow(base, -1, 1 << 64), len(sums))[starts]))
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(found.hashes * powers(base, len(found.hashes)), dtype=np.uint64)])
+        out.append(mix((sums[starts + length] - sums[starts]) * powers(pow(base, -1, 1 << 64), len(sums))[starts]))
     return out[0], out[1]
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from wordmill.llm.groups import block_pairs, whole_groups
 from wordmill.llm.shared import join_lookup, stored
-from wordmill.llm.textbytes import Block, blocks, mix
+from wordmill.llm.textbytes import Block, blocks, mix, powers
 
 # Texts around one anchor that are sorted together; more are dealt out two blocks at a time.
 ANCHOR_BLOCK = 20_000
@@ -48,13 +48,8 @@ def anchors(block: Block, length: int) -> tuple[np.ndarray, np.ndarray]:
     if n < length:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     # A rolling hash: each string's bytes, weighted by powers of an odd number.
-    steps = np.full(n + 1, _BASE, np.uint64)
-    steps[0] = 1
-    back = np.full(n + 1, pow(_BASE, -1, 1 << 64), np.uint64)
-    back[0] = 1
-    up, down = np.multiply.accumulate(steps), np.multiply.accumulate(back)
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum((block.data.astype(np.uint64) + np.uint64(1)) * up[:n])])
-    names = mix((total[size:] - total[:-size]) * down[:n - size + 1])
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum((block.data.astype(np.uint64) + np.uint64(1)) * powers(_BASE, n))])
+    names = mix((total[size:] - total[:-size]) * powers(pow(_BASE, -1, 1 << 64), n - size + 1))
     order = (names >> np.uint64(33)).astype(np.uint32) + np.uint32(1)
     left = np.repeat(block.offsets[1:], np.diff(block.offsets)) - np.arange(n)  # bytes to the end of the text
     order[left[:len(order)] < size] = np.iinfo(np.uint32).max
@@ -65,6 +60,11 @@ def anchors(block: Block, length: int) -> tuple[np.ndarray, np.ndarray]:
     return chosen, names[chosen]
 
 
+def string_names(rows: np.ndarray) -> np.ndarray:
+    """The names that ``anchors`` gives to these strings, one in each row."""
+    return mix(((rows.astype(np.uint64) + np.uint64(1)) * powers(_BASE, rows.shape[1])).sum(1, dtype=np.uint64))
+
+
 def repeated_windows(texts: np.ndarray, length: int) -> np.ndarray:
     """For rows of equally long, aligned texts: which windows of ``length`` also occur in another row at the same place.
 
@@ -130,16 +130,15 @@ def _describe(length: int) -> Callable[[Batches], Batches]:
 
 def _surroundings(length: int) -> Callable[[Batches], Batches]:
     """The bytes around each repeated anchor: all windows of ``length`` that hold it."""
-    size = length // 2
-    before = length - size
+    anchor = length // 2
+    before = length - anchor
 
     def cut(batches: Batches) -> Batches:
         for batch in batches:
             for block in blocks(batch.column("text")):
                 own = batch.column("anchors").slice(block.first, len(block))
                 text = np.repeat(np.arange(len(block)), own.value_lengths().to_numpy())
-                found = own.flatten()
-                place = found.field("places").to_numpy().astype(np.int64)
+                place = own.flatten().to_numpy().astype(np.int64)
                 # Bytes outside the text are 255, which UTF-8 never has.
                 data = np.pad(block.data, (before, length), constant_values=255)
                 at = np.arange(before + length) - before
@@ -151,17 +150,16 @@ def _surroundings(length: int) -> Callable[[Batches], Batches]:
                     first, group = distinct_rows(around)
                     order = np.argsort(group, kind="stable")
                     edges = pa.array(np.concatenate([[0], np.cumsum(np.bincount(group))]).astype(np.int32))
-                    row = pa.array(first + i)
                     yield pa.RecordBatch.from_arrays(
                         [
-                            found.field("names").take(row), found.field("members").take(row),
+                            pa.array(string_names(around[first, before:before + anchor]).view(np.int64)),
                             pa.ListArray.from_arrays(edges, batch.column("doc_id").take(pa.array(t[order] + block.first))),
                             pa.ListArray.from_arrays(edges, pa.array((p[order] - before).astype(np.int32))),
                             pa.FixedSizeBinaryArray.from_buffers(
                                 pa.binary(before + length), len(first), [None, pa.py_buffer(np.ascontiguousarray(around[first]))]
                             ).cast(pa.binary()),
                         ],
-                        ["name", "members", "doc_ids", "begins", "around"],
+                        ["name", "doc_ids", "begins", "around"],
                     )
 
     return cut
@@ -205,27 +203,34 @@ def _repeats(length: int) -> Callable[[Batches], Batches]:
     return find
 
 
+def _joined(batches: Batches) -> Batches:
+    """Each document's spans in order, with those that overlap or touch made one."""
+    for batch in batches:
+        all_begins, all_ends = [], []
+        for spans in batch.column("spans"):
+            begins, ends = (spans.values.field(c).to_numpy() for c in ("begin", "end"))
+            order = np.argsort(begins, kind="stable")
+            begins, ends = begins[order], np.maximum.accumulate(ends[order])
+            new = np.concatenate([[True], begins[1:] > ends[:-1]])
+            all_begins.append(begins[new])
+            all_ends.append(ends[np.append(new[1:], True)])
+        kind = pa.list_(pa.int32())
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), pa.array(all_begins, kind), pa.array(all_ends, kind)], ["doc_id", "begins", "ends"]
+        )
+
+
 def _cut(batches: Batches) -> Batches:
-    """Remove each document's repeated bytes; spans that overlap or touch count as one."""
+    """Remove each document's repeated bytes."""
     for batch in batches:
         texts = batch.column("text").cast(pa.binary())
         total, removed, runs, kept = [], [], [], []
-        for text, spans in zip(texts, batch.column("spans"), strict=True):
-            data = text.as_py() or b""
-            parts, at, count = [], 0, 0
-            gone = 0
-            for begin, end in sorted((s["begin"], s["end"]) for s in spans.as_py() or ()):
-                if begin > at or not count:
-                    parts.append(data[at:begin])
-                    count += 1
-                    at = begin
-                gone += max(0, end - at)
-                at = max(at, end)
-            parts.append(data[at:])
+        for text, begins, ends in zip(texts, batch.column("begins"), batch.column("ends"), strict=True):
+            data, begins, ends = text.as_py() or b"", begins.as_py() or [], ends.as_py() or []
+            kept.append(b"".join(data[a:b] for a, b in zip([0, *ends], [*begins, len(data)], strict=True)))
             total.append(len(data))
-            removed.append(gone)
-            runs.append(count)
-            kept.append(b"".join(parts))
+            removed.append(len(data) - len(kept[-1]))
+            runs.append(len(begins))
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("doc_id"), pa.array(total, pa.int64()), pa.array(removed, pa.int64()),
@@ -236,10 +241,10 @@ def _cut(batches: Batches) -> Batches:
 
 
 def repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
-    """``doc_id`` and ``spans`` (begin, end) of bytes in strings of ``length`` that start at two places or more.
+    """``doc_id`` and its spans of bytes, ``begins`` and ``ends``, in strings of ``length`` that start at two places or more.
 
     Both places may be in one document, and they may overlap.  Documents without
-    such a string are left out; spans may overlap.
+    such a string are left out.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
     data = F.col("text").cast("binary")
@@ -252,20 +257,24 @@ def repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
     # Whole copies are covered from end to end; one of them stands for all in the search.
     groups = described.groupBy("root").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
     described = stored(described.join(groups, "root").drop("root"))
-    whole = F.struct(F.lit(0).alias("begin"), F.col("n_bytes").cast("int").alias("end"))
-    copies = described.where("copies > 1").select("doc_id", F.array(whole).alias("spans"))
+    copies = described.where("copies > 1").select(
+        "doc_id", F.array(F.lit(0)).alias("begins"), F.array(F.col("n_bytes").cast("int")).alias("ends")
+    )
 
     found = described.where("doc_id = first").select("doc_id", F.explode(F.arrays_zip("names", "places")).alias("a"))
     found = found.select("doc_id", "a.names", "a.places")
     often = found.groupBy("names").agg(F.count("*").alias("members")).where("members > 1")
-    anchor = F.struct("names", "members", "places")
-    to_scan = stored(found.join(often, "names").groupBy("doc_id").agg(F.collect_list(anchor).alias("anchors")))
-    around = join_lookup(docs, to_scan, "doc_id", 20 * F.size("anchors")).mapInArrow(
-        _surroundings(length), "name long, members long, doc_ids array<long>, begins array<int>, around binary"
+    to_scan = stored(found.join(often, "names").groupBy("doc_id").agg(F.collect_list("places").alias("anchors")))
+    around = join_lookup(docs, to_scan, "doc_id", 4 * F.size("anchors")).mapInArrow(
+        _surroundings(length), "name long, doc_ids array<long>, begins array<int>, around binary"
     )
+    # Only anchors too common for one block need their numbers; there is at most one for ANCHOR_BLOCK places.
+    common = stored(often.where(F.col("members") > ANCHOR_BLOCK).withColumnRenamed("names", "name"))
+    around = join_lookup(around, common, "name", F.lit(16), "left").fillna(1, ["members"])
     met = block_pairs(around, "name", "around", "members", ANCHOR_BLOCK)
     spans = met.mapInArrow(_repeats(length), "doc_id long, begin int, end int")
     spans = spans.groupBy("doc_id").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
+    spans = spans.mapInArrow(_joined, "doc_id long, begins array<int>, ends array<int>")
     return stored(spans.join(copies, "doc_id", "left_anti").unionByName(copies))
 
 
@@ -278,5 +287,5 @@ def without_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
     inside a character; ``n_spans`` counts the removed runs.  Null texts are empty.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = join_lookup(docs, repeated_strings(docs, length), "doc_id", 8 * F.size("spans"), "left")
+    found = join_lookup(docs, repeated_strings(docs, length), "doc_id", 8 * F.size("begins"), "left")
     return found.mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

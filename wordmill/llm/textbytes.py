@@ -38,7 +38,7 @@ _FOLDED_CODES = _BYTE_CODES.copy()
 _FOLDED_CODES[ord("A"):ord("Z") + 1] = _BYTE_CODES[ord("a"):ord("z") + 1]
 
 
-def _powers(base: int, n: int) -> np.ndarray:
+def powers(base: int, n: int) -> np.ndarray:
     """``base`` to the powers 0 to ``n - 1``, modulo 2**64."""
     steps = np.full(n, base, np.uint64)
     steps[:1] = 1
@@ -100,8 +100,8 @@ def words(block: Block, fold_case: bool = False) -> Words:
     starts = np.flatnonzero(inside & ~before)
     ends = np.flatnonzero(inside & ~after) + 1
     total = np.zeros(n + 1, np.uint64)
-    np.cumsum((_FOLDED_CODES if fold_case else _BYTE_CODES)[data] * _powers(_BASE, n), out=total[1:])
-    hashes = mix((total[ends] - total[starts]) * _powers(_INVERSE, n)[starts])
+    np.cumsum((_FOLDED_CODES if fold_case else _BYTE_CODES)[data] * powers(_BASE, n), out=total[1:])
+    hashes = mix((total[ends] - total[starts]) * powers(_INVERSE, n)[starts])
     return Words(starts, ends, hashes, np.searchsorted(starts, texts))
 
 
