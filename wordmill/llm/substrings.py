@@ -195,8 +195,16 @@ def _repeats(length: int) -> Callable[[Batches], Batches]:
             change = np.diff(np.pad(again.astype(np.int8), ((0, 0), (1, 1))), axis=1)
             row, first = np.nonzero(change == 1)
             last = np.nonzero(change == -1)[1]
+            # Runs of one document are joined here already, as a repeated line gives one for each repeat.
+            names, own = np.unique(doc[row], return_inverse=True)
+            one = own.astype(np.int64) << 32
+            starts, ends = one + begin[row] + first, one + begin[row] + last - 1 + length
+            order = np.argsort(starts, kind="stable")
+            starts, ends = starts[order], np.maximum.accumulate(ends[order])
+            new = np.concatenate([np.ones(min(1, len(starts)), bool), starts[1:] > ends[:-1]])
+            starts, ends = starts[new], ends[np.append(new[1:], True)[:len(ends)]]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(doc[row]), pa.array((begin[row] + first).astype(np.int32)), pa.array((begin[row] + last - 1 + length).astype(np.int32))],
+                [pa.array(names[starts >> 32]), pa.array((starts & 0xFFFFFFFF).astype(np.int32)), pa.array((ends & 0xFFFFFFFF).astype(np.int32))],
                 ["doc_id", "begin", "end"],
             )
 
