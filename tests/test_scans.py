@@ -83,7 +83,11 @@ def test_scans_match_brute_force(spark, entries):
     def direct(p: str) -> bool:
         return visible(p) and rel(p).count("/") == 1
 
-    got = rows(scan_text(spark, f"{root}/*", relative_to=None)) if os.listdir(root) else []
+    if all(d.startswith("_") for d in os.listdir(root)):
+        with pytest.raises(FileNotFoundError):
+            scan_text(spark, f"{root}/*")
+        return
+    got = rows(scan_text(spark, f"{root}/*", relative_to=None))
     assert [(p[len("file:"):], l) for p, l in got] == expected(plain, direct)
     got = rows(scan_text(spark, root, recursive=True))
     assert [(p[len("file:"):], l) for p, l in got] == expected(plain, visible)
@@ -91,7 +95,10 @@ def test_scans_match_brute_force(spark, entries):
     assert sorted(s[len("file:"):] for s in scan_text(spark, f"{root}/*").skipped) == damaged
     txt = [p for p in plain if direct(p) and p.endswith(".txt")]
     globbed = [p for p in plain if rel(p).count("/") == 1 and p.endswith(".txt")]
-    if globbed:
+    if globbed and not txt:
+        with pytest.raises(FileNotFoundError):
+            scan_text(spark, f"{root}/*/*.txt")
+    elif globbed:
         got = rows(scan_text(spark, f"{root}/*/*.txt", relative_to=root))
         assert got == [("/" + rel(p), l) for p, l in expected(plain, lambda p: p in txt)]
     else:

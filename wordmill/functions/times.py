@@ -19,18 +19,11 @@ RUN_STAMP_STRFTIME = "%y%m%d%H%M%S"
 REPORT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
-def _session_zone(spark: SparkSession) -> Column:
-    return F.lit(spark.conf.get("spark.sql.session.timeZone"))
-
-
 def utc_wall(ts: Column, spark: SparkSession) -> Column:
     """TIMESTAMP_NTZ holding the UTC wall-clock time of a TIMESTAMP."""
-    return F.convert_timezone(_session_zone(spark), F.lit("UTC"), ts.cast("timestamp_ntz"))
-
-
-def from_utc_wall(wall: Column, spark: SparkSession) -> Column:
-    """TIMESTAMP for a TIMESTAMP_NTZ that holds a UTC wall-clock time."""
-    return F.convert_timezone(F.lit("UTC"), _session_zone(spark), wall).cast("timestamp")
+    # Counted from the epoch, as a local time is ambiguous in the hour that clocks repeat.
+    seconds = (F.unix_micros(ts).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
 
 
 def format_utc(ts: Column, fmt: str, spark: SparkSession) -> Column:
@@ -45,7 +38,7 @@ def utc_date(ts: Column, spark: SparkSession) -> Column:
 
 def parse_utc(text: Column, fmt: str, spark: SparkSession) -> Column:
     """TIMESTAMP from text that states a UTC time; NULL when it does not parse."""
-    return from_utc_wall(F.try_to_timestamp(text, F.lit(fmt)).cast("timestamp_ntz"), spark)
+    return F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(f"{fmt} Z"))
 
 
 def run_stamp(now: datetime | None = None) -> str:

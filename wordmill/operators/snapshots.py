@@ -38,14 +38,16 @@ def latest_listing(listing: DataFrame) -> DataFrame:
 def file_report(listing: DataFrame, spark) -> DataFrame:
     """Labelled status report of every listed file.
 
-    One row per distinct (snapshot_id, path) with ``is_file`` true: ``name``
+    ``listing`` is a table of listing snapshots or a live listing, which has no
+    ``snapshot_id``.  One row per distinct (snapshot_id, path) with ``is_file`` true: ``name``
     (text after the last ``/``, not URL-encoded), ``modified`` (UTC,
     ``yyyy-MM-dd HH:mm:ss``), ``size_mib`` and ``report``, the ``label: value``
     lines joined by LF in a fixed order, leaving out lines whose value is NULL.
     """
     from wordmill.functions.times import REPORT_TIME_FORMAT, format_utc
 
-    files = distinct_rows(listing.where(F.col("is_file")))
+    key = [c for c in ("snapshot_id", "path") if c in listing.columns]
+    files = listing.where(F.col("is_file")).dropDuplicates(key)
     name = file_name(F.col("path"))
     modified = format_utc(F.col("modification_time"), REPORT_TIME_FORMAT, spark)
 
@@ -64,8 +66,7 @@ def file_report(listing: DataFrame, spark) -> DataFrame:
         labelled("modificationTime", modified),
     )
     return files.select(
-        "snapshot_id",
-        "path",
+        *key,
         name.alias("name"),
         modified.alias("modified"),
         (F.col("len") / F.lit(1 << 20)).cast("double").alias("size_mib"),

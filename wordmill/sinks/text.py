@@ -120,17 +120,18 @@ def copy_dataset(
 
     ``mode`` is ``errorifexists`` (the default: an existing target is an
     error), ``append`` (add rows to an existing dataset) or ``overwrite``
-    (replace the target, refused when it equals or contains a source).  The
+    (replace the target, refused when it equals, contains or lies inside a
+    source, or holds any file that a source pattern matches).  The
     source is only read.  Executors must be able to reach both locations.
     """
     if mode not in ("errorifexists", "append", "overwrite"):
         raise ValueError(f"unsupported copy mode {mode}")
     spark = df.sparkSession
     if mode == "overwrite":
-        if sources is not None:
-            guard_output(spark, target, inputs=sources)
-        else:
-            guard_output(spark, target, input_uris=input_locations(df))
+        guard_output(spark, target, inputs=sources or (), input_uris=input_locations(df))
+        for source in sources or ():
+            if _segments_contain(qualify(spark, source), qualify(spark, target)):
+                raise UnsafeOutputError(f"output {target} lies inside input {source}")
     if mode == "errorifexists" and exists(spark, target):
         raise FileExistsError(f"copy target {target} already exists")
     df.write.format(fmt).mode(mode).save(target)

@@ -84,6 +84,17 @@ def _as_list(paths: str | list[str]) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
 
+def matches_visible(spark: SparkSession, pattern: str) -> bool:
+    """False when a glob matches something, but only names that are hidden or below a hidden folder."""
+    top = static_prefix(qualify(spark, pattern)).rstrip("/")
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
+    if "*" not in pattern or not len(found):
+        return True
+    names = (status.getPath().toString()[len(top):].split("/") for status in found)
+    return any(not any(part.startswith(("_", ".")) for part in name) for name in names)
+
+
 def damaged_gzip_files(spark: SparkSession, paths: str | list[str], recursive: bool = False) -> DataFrame:
     """URIs (as Spark reports file locations) of in-scope ``.gz`` files that are not complete gzip data."""
     patterns = _as_list(paths)
@@ -109,7 +120,8 @@ def scan_text(
     Each path may be a file, a directory or a glob.  Without ``recursive``
     the scan reads matched files and the files directly inside matched
     directories; with it, every visible file at any depth.  A path that
-    matches nothing is an error (``PATH_NOT_FOUND``).  ``path`` in the result
+    matches nothing is an error (``PATH_NOT_FOUND``), and so is a pattern
+    that matches hidden names only.  ``path`` in the result
     is the file's location as plain text, relative to ``relative_to`` when
     given (e.g. ``/corpus/a/b.txt`` under a mount point).
 
@@ -119,6 +131,9 @@ def scan_text(
     than being read half-way.
     """
     patterns = _as_list(paths)
+    for pattern in patterns:
+        if not matches_visible(spark, pattern):
+            raise FileNotFoundError(f"{pattern} matches hidden files only")
     reader = spark.read.option("recursiveFileLookup", "true")
     raw = reader.text(patterns)
     uri = F.col("_metadata.file_path")

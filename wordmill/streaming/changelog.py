@@ -2,11 +2,10 @@
 
 An update-mode streaming aggregation emits, per micro-batch, only the keys it
 changed, with their new totals.  Each batch is written to ``batch_id=<n>``;
-the current value of a key is the one from its highest batch.  A batch that
-was committed before a restart is not written again.  A batch replayed after
+the current value of a key is the one from its highest batch.  A batch replayed after
 a crash carries exactly the same totals (Structured Streaming replays the same
-input against the same state version), so appending it next to a partial
-earlier attempt can only repeat identical (key, batch) rows, which reading
+input against the same state version), so appending it next to a partial or
+complete earlier attempt can only repeat identical (key, batch) rows, which reading
 the latest value per key absorbs.  Nothing is ever deleted.
 """
 
@@ -15,15 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordmill.sinks.fs import exists
-
 
 def write_changes(batch: DataFrame, batch_id: int, table: str) -> None:
     """Write one micro-batch's changed totals to ``table/batch_id=<n>``."""
-    target = f"{table}/batch_id={batch_id}"
-    if exists(batch.sparkSession, f"{target}/_SUCCESS"):
-        return
-    batch.write.mode("append").parquet(target)
+    # A replayed batch is written again: the state store only commits a batch that was consumed.
+    batch.write.mode("append").parquet(f"{table}/batch_id={batch_id}")
 
 
 def current_totals(spark: SparkSession, table: str, key: str = "word", value: str = "cnt") -> DataFrame:

@@ -31,12 +31,15 @@ from wordmill.sinks.fs import exists
 from wordmill.sources.columns import lines_from_column
 from wordmill.streaming.changelog import write_changes
 
+# Spark's file streams ignore files much older than the newest one; a late file must still be read.
+MAX_FILE_AGE = "36500d"
+
 FEED_COLUMNS = ["line_id", "source_id", "event_time", "arrival_time", "attempt", "line"]
 
 
 def feed_stream(spark: SparkSession, landing: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """A streaming DataFrame of the feed files in ``landing``, oldest file first."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(landing)
@@ -52,29 +55,20 @@ def land_batch(batch: DataFrame, table: str) -> None:
 
     The batch is reduced to the lowest attempt of each line_id (redeliveries
     inside one batch included).  Messages already landed are removed with an
-    anti join against the table, read only in the ``event_date`` partitions
-    the batch touches: a redelivery carries its message's event time, so it
-    can only collide inside those partitions.  Re-running a batch after a
-    crash therefore lands nothing twice.
+    anti join against the table's line_ids.  All of them are read, as a
+    redelivery may state another event time, or none.  Re-running a batch
+    after a crash therefore lands nothing twice, and a folder left behind by
+    a first write that died counts as an empty table.
     """
     spark = batch.sparkSession
     msgs = first_deliveries(batch.select(*FEED_COLUMNS), FEED_COLUMNS)
-    msgs = msgs.withColumn("event_date", utc_date(F.col("event_time"), spark)).cache()
-    try:
-        dates = [r.event_date for r in msgs.select("event_date").distinct().collect()]
-        if not dates:
-            return
-        if exists(spark, table):
-            known = [d for d in dates if d is not None]
-            landed = spark.read.parquet(table)
-            touched = F.col("event_date").isin(known) if known else F.lit(False)
-            if None in dates:
-                touched = touched | F.col("event_date").isNull()
-            msgs = msgs.join(landed.where(touched).select("line_id"), on="line_id", how="left_anti")
-        out = msgs.select(*FEED_COLUMNS, "event_date").repartition("event_date")
-        out.write.mode("append").partitionBy("event_date").parquet(table)
-    finally:
-        msgs.unpersist()
+    msgs = msgs.withColumn("event_date", utc_date(F.col("event_time"), spark))
+    if exists(spark, table):
+        landed = spark.read.schema(msgs.schema).parquet(table)
+        msgs = msgs.join(landed.select("line_id"), on="line_id", how="left_anti")
+    # Rebalancing keeps a day's rows together but splits a day too large for one task.
+    out = msgs.select(*FEED_COLUMNS, "event_date").hint("rebalance", F.col("event_date"))
+    out.write.mode("append").partitionBy("event_date").parquet(table)
 
 
 def start_ingest(
@@ -87,7 +81,7 @@ def start_ingest(
 
 def landed_stream(spark: SparkSession, table: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """The landed table read as a stream of messages (each line_id once)."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(table)

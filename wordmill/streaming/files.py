@@ -27,7 +27,7 @@ from wordmill.sinks.versioned import commit, read_part
 from wordmill.sources.stored_files import stored_file_lines
 from wordmill.sources.text import static_prefix
 from wordmill.streaming.changelog import write_changes
-from wordmill.streaming.feed import with_trigger
+from wordmill.streaming.feed import MAX_FILE_AGE, with_trigger
 
 # Columns of Spark's binaryFile source.
 BINARY_FILE_SCHEMA = StructType([
@@ -44,7 +44,7 @@ def watched_files(spark: SparkSession, pattern: str, files_per_batch: int | None
     Hidden names are skipped by the file listing.  Only files directly inside
     the matched directories are kept: a deeper file sits at a greater depth.
     """
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     files = reader.load(pattern)
