@@ -7,7 +7,7 @@ what was stored (``lines_from_column``, ``tokenize``) use every row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordmill.operators.deliveries import first_deliveries
@@ -144,3 +144,20 @@ lines AS (SELECT time_bucket(INTERVAL 1 HOUR, event_time) AS window_start, {LINE
 words AS (SELECT window_start, {WORDS_OF.format(line="line")} AS word FROM lines WHERE {HAS_WORDS.format(line="line")})
 SELECT window_start, word, CAST(count(*) AS BIGINT) AS cnt FROM words GROUP BY window_start, word
 """
+
+
+def late_arrivals_by_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed messages by whole hours from event time to first arrival: (delay_hours, n_messages, n_later).
+
+    ``n_later`` counts the messages with a longer delay, which a stream that
+    waits ``delay_hours + 1`` hours for late rows may lose.  Messages without
+    an event time are left out.
+    """
+    feed = read_table(spark, tables_dir, "line_feed")
+    first = feed.groupBy("line_id").agg(F.min(F.struct("arrival_time", "attempt", "event_time")).alias("m"))
+    micros = F.unix_micros("m.arrival_time") - F.unix_micros("m.event_time")
+    delays = first.where("m.event_time is not null").select(F.floor(micros / 3_600_000_000).alias("delay_hours"))
+    counts = delays.groupBy("delay_hours").agg(F.count("*").alias("n_messages"))
+    # One row per delay, so this order is over a few rows.
+    later = Window.orderBy(F.desc("delay_hours")).rowsBetween(Window.unboundedPreceding, -1)
+    return counts.withColumn("n_later", F.coalesce(F.sum("n_messages").over(later), F.lit(0)).cast("long"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wordmill.operators import snapshots as snap
 from wordmill.operators.inventory_table import current_inventory, merge_snapshots
+from wordmill.sources.inventory import complete_inventory
 from wordmill.sources.tables import read_table
 from wordmill.storage import work_dir
 
@@ -120,3 +121,13 @@ SELECT l.root, l.path, l.is_file, l.len, l.modification_time, l.owner, l.group_n
        l.snapshot_id, s.first_seen
 FROM latest l JOIN seen s ON s.root = l.root AND s.path = l.path
 """
+
+
+def live_file_report(spark: SparkSession, root: str, relative_to: str | None = None) -> DataFrame:
+    """The labelled status report of every file below ``root`` (or of one file) as it is now.
+
+    Hidden and empty files are included: (path, name, len, size_mib, modified, report).
+    """
+    listing = complete_inventory(spark, root, relative_to=relative_to)
+    report = snap.file_report(listing, spark).join(listing.select("path", "len"), "path")
+    return report.select("path", "name", "len", "size_mib", "modified", "report")
