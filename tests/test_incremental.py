@@ -1,4 +1,4 @@
-"""Daily merges of stored files into running totals, with either merge plan."""
+"""Daily merges of stored files into running totals."""
 
 from __future__ import annotations
 
@@ -9,15 +9,16 @@ from conftest import tables_dir
 from wordmill.streaming import files as file_jobs
 
 
-@pytest.mark.parametrize("broadcast", [True, False])
-def test_daily_totals_with_either_plan(spark, scratch, monkeypatch, broadcast):
-    if not broadcast:
-        monkeypatch.setattr(file_jobs, "fits_broadcast", lambda df, max_rows=0: False)
-    d = tables_dir("sf0.01")
+@pytest.mark.parametrize("compact_after", [4, 1000])
+def test_each_day_is_merged_once(spark, scratch, compact_after):
+    d = tables_dir("sf0.001")
     files = spark.read.parquet(f"{d}/text_files.parquet")
     table = str(scratch / "totals")
     days = file_jobs.batch_dates(files, spark)
-    file_jobs.run_daily_batches(spark, files, table, through=days[len(days) // 2], catch_up=True)
-    file_jobs.run_daily_batches(spark, files, table, catch_up=True)
+    run = lambda **to: file_jobs.run_daily_batches(spark, files, table, compact_after=compact_after, **to)
+    first = run(through=days[len(days) // 2])
+    assert len(first) == len(days) // 2 + 1
+    assert len(first) + len(run()) == len(days)
+    assert run() == []
     got = {r.word: r.cnt for r in file_jobs.totals_table(spark, table).collect()}
     assert got == dict(corpus_word_counts(d))

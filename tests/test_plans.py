@@ -92,3 +92,9 @@ COUNTING = [
 def test_counts_combine_inside_tasks_before_shuffling(spark, name):
     text = formatted(TABLE_QUERIES[name](spark, tables_dir("sf0.001")))
     assert "partial_" in text
+
+
+@pytest.mark.parametrize("name", sorted(PYTHON_ALLOWED))
+def test_gzip_files_are_inflated_once(spark, name):
+    plan = plan_text(TABLE_QUERIES[name](spark, tables_dir("sf0.001")))
+    assert plan.count("ArrowEvalPython") == 1

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
 from brute import cell_lines
+from wordmill.sources.inventory import complete_inventory
 from wordmill.sources.text import scan_text
 
 # Made-up file bodies: line endings of every kind, blank lines, byte-order
@@ -92,7 +93,7 @@ def test_scans_match_brute_force(spark, entries):
     got = rows(scan_text(spark, root, recursive=True))
     assert [(p[len("file:"):], l) for p, l in got] == expected(plain, visible)
     damaged = sorted(p for p, d in plain.items() if d is None and direct(p))
-    assert sorted(s[len("file:"):] for s in scan_text(spark, f"{root}/*").skipped) == damaged
+    assert sorted(r.path[len("file:"):] for r in scan_text(spark, f"{root}/*").skipped.collect()) == damaged
     txt = [p for p in plain if direct(p) and p.endswith(".txt")]
     globbed = [p for p in plain if rel(p).count("/") == 1 and p.endswith(".txt")]
     if globbed and not txt:
@@ -104,3 +105,11 @@ def test_scans_match_brute_force(spark, entries):
     else:
         with pytest.raises(AnalysisException):
             scan_text(spark, f"{root}/*/*.txt")
+
+
+def test_complete_listing_off_local_mounts_keeps_names(spark, tmp_path):
+    for name in ("a b/x y.txt", "p%20q/z.txt", "plain/.hidden"):
+        (tmp_path / name).parent.mkdir()
+        (tmp_path / name).write_text("x")
+    found = complete_inventory(spark, str(tmp_path), relative_to=str(tmp_path), posix=False)
+    assert sorted(r.path for r in found.collect()) == ["/a b/x y.txt", "/p%20q/z.txt", "/plain/.hidden"]

@@ -162,7 +162,7 @@ def test_damaged_gzip_is_skipped_or_fails(spark, corpus):
         # Made-up damage: a gzip stream cut short on purpose.
         fh.write(gzip.compress(b"never complete\n" * 500)[:-12])
     scan = scan_text(spark, src, relative_to=corpus)
-    assert [r.line for r in scan.lines.collect()] == ["fine"] and scan.skipped == ["/gz/cut.txt.gz"]
+    assert [r.line for r in scan.lines.collect()] == ["fine"] and [r.path for r in scan.skipped.collect()] == ["/gz/cut.txt.gz"]
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         scan_text(spark, src, skip_damaged_gzip=False).lines.collect()
 

@@ -67,6 +67,11 @@ def gunzip(content: pd.Series) -> pd.Series:
     return content.map(lambda b: None if b is None else inflate_members(b))
 
 
+# Spark copies a deterministic function into every filter on its result, which
+# would inflate each file twice.
+gunzip = gunzip.asNondeterministic()
+
+
 @F.pandas_udf(BooleanType())
 def is_complete_gzip(content: pd.Series) -> pd.Series:
     """TRUE when a BINARY column holds only complete gzip members; NULL for NULL."""

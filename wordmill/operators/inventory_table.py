@@ -14,12 +14,12 @@ an older one after a newer one, leaves the current inventory unchanged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wordmill.operators.joins import fits_broadcast
+from wordmill.operators.joins import fits_broadcast, join_bounded
 from wordmill.operators.snapshots import distinct_rows, snapshots
-from wordmill.sinks.versioned import commit, read_part
+from wordmill.sinks.versioned import commit, current_version, read_part
 
 VALUES = ["is_file", "len", "modification_time", "owner", "group_name", "permission", "snapshot_id"]
 CURRENT_COLUMNS = ["root", "path", *VALUES, "first_seen"]
@@ -33,8 +33,9 @@ def merge_snapshots(spark: SparkSession, table: str, listing: DataFrame) -> int:
         F.col("taken_at").alias("first_seen"),
     )
     applied_in = snapshots(listing)
-    rows = read_part(spark, table, "paths")
-    applied = read_part(spark, table, "snapshots")
+    version = current_version(spark, table)
+    rows = read_part(spark, table, "paths", version)
+    applied = read_part(spark, table, "snapshots", version)
     untouched = None
     if rows is not None:
         # Only roots that the incoming snapshots list can change; when those
@@ -55,10 +56,25 @@ def merge_snapshots(spark: SparkSession, table: str, listing: DataFrame) -> int:
     return commit(spark, table, {"paths": merged, "snapshots": applied_in.distinct()})
 
 
+def merge_history(spark: SparkSession, table: str, listing: DataFrame) -> None:
+    """Merge the snapshots of a listing one after another, those of each root in ``taken_at`` order.
+
+    Snapshots of different roots don't touch each other, so the first of every
+    root are merged together, then the second ones, and so on.
+    """
+    turn = F.row_number().over(Window.partitionBy("root").orderBy("taken_at", "snapshot_id"))
+    turns = snapshots(listing).withColumn("turn", turn).cache()
+    for n in range(1, (turns.agg(F.max("turn")).first()[0] or 0) + 1):
+        now = turns.where(F.col("turn") == n).select("root", "snapshot_id")
+        merge_snapshots(spark, table, join_bounded(listing, now, on=["root", "snapshot_id"], how="left_semi"))
+    turns.unpersist()
+
+
 def current_inventory(spark: SparkSession, table: str) -> DataFrame:
     """Rows listed by their root's newest applied snapshot."""
-    rows = read_part(spark, table, "paths")
-    applied = read_part(spark, table, "snapshots")
+    version = current_version(spark, table)
+    rows = read_part(spark, table, "paths", version)
+    applied = read_part(spark, table, "snapshots", version)
     if rows is None:
         raise FileNotFoundError(f"no committed inventory at {table}")
     newest = applied.groupBy("root").agg(F.max("taken_at").alias("listed_at"))

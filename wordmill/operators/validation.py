@@ -27,16 +27,17 @@ QUARANTINED = ("null_content", "corrupt_gzip")
 
 def validate_files(files: DataFrame, key: str = "file_id", path: str = "path", content: str = "content") -> DataFrame:
     """One row per stored file: ``key``, ``path``, ``status``, ``n_bytes`` (NULL without content)."""
-    c = F.col(content)
-    raw = inflated_content(path, content)
+    size = F.octet_length(content).cast("bigint")
+    inflated = files.select(key, path, size.alias("n_bytes"), inflated_content(path, content).alias("raw"))
+    size, raw = F.col("n_bytes"), F.col("raw")
     status = (
-        F.when(c.isNull(), "null_content")
-        .when(F.octet_length(c) == 0, "empty")
+        F.when(size.isNull(), "null_content")
+        .when(size == 0, "empty")
         .when(is_gzip_path(path) & raw.isNull(), "corrupt_gzip")
         .when(~F.is_valid_utf8(strip_bom(raw).cast("string")), "invalid_utf8")
         .otherwise("ok")
     )
-    return files.select(key, path, status.alias("status"), F.octet_length(c).cast("bigint").alias("n_bytes"))
+    return inflated.select(key, path, status.alias("status"), "n_bytes")
 
 
 def quarantine(report: DataFrame, key: str = "file_id") -> DataFrame:

@@ -21,10 +21,10 @@ from wordmill.sources.text import TextScan, scan_text
 
 @dataclass
 class JobReport:
-    """Where a job wrote its result and which damaged gzip files it skipped."""
+    """Where a job wrote its result and which damaged gzip files (path) it skipped."""
 
     output: str
-    skipped: list[str]
+    skipped: DataFrame
 
 
 def counted_words(scan: TextScan) -> DataFrame:

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from wordmill.operators import snapshots as snap
-from wordmill.operators.inventory_table import current_inventory, merge_snapshots
+from wordmill.operators.inventory_table import current_inventory, merge_history
 from wordmill.sources.inventory import complete_inventory
 from wordmill.sources.tables import read_table
 from wordmill.storage import work_dir
@@ -41,14 +41,12 @@ def inventory_snapshot_upsert(spark: SparkSession, tables_dir: str, table: str |
     """Merge all listing snapshots into a persistent inventory and return its current rows.
 
     ``table`` defaults to a new inventory under the session's checkpoint
-    directory.  The merge is order-free and idempotent (see
-    ``wordmill.operators.inventory_table``), so merging the whole history at
-    once gives the same inventory as applying snapshot after snapshot in
-    ``taken_at`` order, in one committed version instead of one per snapshot.
+    directory.  Snapshots are applied one after another in ``taken_at`` order;
+    applying one again changes nothing.
     """
     table = table or work_dir(spark, f"inventory-{uuid.uuid4().hex}")
     listing = _listing(spark, tables_dir)
-    merge_snapshots(spark, table, listing)
+    merge_history(spark, table, listing)
     return current_inventory(spark, table)
 
 

@@ -18,6 +18,8 @@ from wordmill.sources.tables import read_table
 
 RANKED_PREFIX = "/out/ranked/"
 BY_WORD_PREFIX = "/out/by_word/"
+# Lines of a part file that are numbered together.
+LINES_PER_BLOCK = 100_000
 
 
 def parsed_result_lines(lines: DataFrame, spark: SparkSession) -> DataFrame:
@@ -77,20 +79,20 @@ def latest_run_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest ranked run read back in saved order: (run_time, seq, word, cnt).
 
     The newest run is chosen from the small per-directory catalog.  Lines are
-    numbered without a global window: each part file is numbered on its own,
-    and a running total over the handful of part files gives its offset.
+    numbered without a window over a whole part file: each block of
+    ``LINES_PER_BLOCK`` lines is numbered on its own, and a running total over
+    the list of blocks gives its offset.
     """
     parsed = _parsed(spark, tables_dir).where(F.col("kind") == "ranked")
     newest = parsed.where(F.col("run_time").isNotNull()).agg(F.max("run_time").alias("run_time"))
     run = join_bounded(parsed, newest, on="run_time", how="left_semi").where(F.col("cnt").isNotNull())
-    in_part = Window.partitionBy("part_file").orderBy("line_no")
-    numbered = run.select("run_time", "part_file", "word", "cnt", F.row_number().over(in_part).alias("k"))
-    sizes = run.groupBy("part_file").agg(F.count(F.lit(1)).alias("n"))
-    offsets = sizes.select(
-        "part_file",
-        (F.sum("n").over(Window.orderBy("part_file").rowsBetween(Window.unboundedPreceding, -1))).alias("before"),
-    )
-    return join_bounded(numbered, offsets, on="part_file").select(
+    run = run.withColumn("block", F.floor(F.col("line_no") / LINES_PER_BLOCK))
+    in_block = Window.partitionBy("part_file", "block").orderBy("line_no")
+    numbered = run.select("run_time", "part_file", "block", "word", "cnt", F.row_number().over(in_block).alias("k"))
+    sizes = run.groupBy("part_file", "block").agg(F.count(F.lit(1)).alias("n"))
+    earlier = Window.orderBy("part_file", "block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("part_file", "block", F.sum("n").over(earlier).alias("before"))
+    return join_bounded(numbered, offsets, on=["part_file", "block"]).select(
         "run_time",
         (F.coalesce(F.col("before"), F.lit(0)) + F.col("k")).cast("bigint").alias("seq"),
         "word",

@@ -19,13 +19,19 @@ _VERSION = re.compile(r"^v(\d{8})$")
 COMMITTED = "_COMMITTED"
 
 
-def committed_versions(spark: SparkSession, table: str) -> list[int]:
-    out = []
-    for name in child_names(spark, table):
-        m = _VERSION.match(name)
-        if m and exists(spark, f"{table}/{name}/{COMMITTED}"):
-            out.append(int(m.group(1)))
-    return sorted(out)
+def _written(spark: SparkSession, table: str) -> list[int]:
+    """Numbers of all version folders, newest first, committed or not."""
+    found = map(_VERSION.match, child_names(spark, table))
+    return sorted((int(m.group(1)) for m in found if m), reverse=True)
+
+
+def _is_committed(spark: SparkSession, table: str, version: int) -> bool:
+    return exists(spark, f"{version_dir(table, version)}/{COMMITTED}")
+
+
+def committed_versions(spark: SparkSession, table: str, after: int = 0) -> list[int]:
+    """Committed versions above ``after``, oldest first."""
+    return [v for v in reversed(_written(spark, table)) if v > after and _is_committed(spark, table, v)]
 
 
 def version_dir(table: str, version: int) -> str:
@@ -33,8 +39,7 @@ def version_dir(table: str, version: int) -> str:
 
 
 def current_version(spark: SparkSession, table: str) -> int | None:
-    versions = committed_versions(spark, table)
-    return versions[-1] if versions else None
+    return next((v for v in _written(spark, table) if _is_committed(spark, table, v)), None)
 
 
 def read_part(spark: SparkSession, table: str, part: str, version: int | None = None) -> DataFrame | None:
@@ -53,9 +58,7 @@ def commit(spark: SparkSession, table: str, parts: dict[str, DataFrame]) -> int:
     into a fresh directory uses ``errorifexists``: a leftover from a crashed
     attempt is never silently mixed in, the next attempt takes a new number.
     """
-    names = child_names(spark, table)
-    taken = [int(m.group(1)) for m in map(_VERSION.match, names) if m]
-    version = (max(taken) if taken else 0) + 1
+    version = next(iter(_written(spark, table)), 0) + 1
     target = version_dir(table, version)
     for part, df in parts.items():
         df.write.mode("errorifexists").parquet(f"{target}/{part}")

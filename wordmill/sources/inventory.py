@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordmill.functions.paths import file_name, has_hidden_segment, strip_scheme_text
-from wordmill.sinks.fs import qualify
+from wordmill.sinks.fs import qualify, to_uri
 from wordmill.storage import checkpoint_root
 
 ENTRY_SCHEMA = (
@@ -71,26 +71,32 @@ def _entries(rows) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=_ENTRY_COLUMNS)
 
 
-def _list_children_arrow(batches):
-    """Entries directly inside each directory, through ``pyarrow.fs`` (runs on executors).
+def _arrow_lister(uri: str, top: str):
+    """A function that lists directories through ``pyarrow.fs``, below the root ``top`` (``uri`` when escaped).
 
     Works for any file system pyarrow reaches (local, HDFS, object stores);
     owner, group and permission are not exposed there and stay NULL.
     """
-    from pyarrow import fs as pafs
 
-    out = []
-    for pdf in batches:
-        for d in pdf["path"]:
-            filesystem, base = pafs.FileSystem.from_uri(d)
-            for info in filesystem.get_file_info(pafs.FileSelector(base)):
-                is_dir = info.type == pafs.FileType.Directory
-                mtime = pd.Timestamp(info.mtime_ns // 1000, unit="us", tz="UTC") if info.mtime_ns is not None else None
-                out.append((d.rstrip("/") + "/" + info.base_name, is_dir, 0 if is_dir else info.size, mtime, None, None, None))
-                if len(out) >= _CHUNK:
-                    yield _entries(out)
-                    out = []
-    yield _entries(out)
+    def list_children(batches):
+        from pyarrow import fs as pafs
+
+        # The root alone is read as a URI; names below it are plain text and may hold spaces or ``%``.
+        filesystem, base = pafs.FileSystem.from_uri(uri)
+        out = []
+        for pdf in batches:
+            for d in pdf["path"]:
+                for info in filesystem.get_file_info(pafs.FileSelector(base.rstrip("/") + d[len(top):])):
+                    is_dir = info.type == pafs.FileType.Directory
+                    ns = info.mtime_ns
+                    mtime = None if ns is None else pd.Timestamp(ns // 1000, unit="us", tz="UTC")
+                    out.append((f"{d}/{info.base_name}", is_dir, 0 if is_dir else info.size, mtime, None, None, None))
+                    if len(out) >= _CHUNK:
+                        yield _entries(out)
+                        out = []
+        yield _entries(out)
+
+    return list_children
 
 
 def _list_children(batches):
@@ -146,7 +152,7 @@ def complete_inventory(
     if posix is None:
         posix = qualified.startswith("file:")
     top = strip_scheme_text(qualified) if posix else qualified
-    lister = _list_children if posix else _list_children_arrow
+    lister = _list_children if posix else _arrow_lister(to_uri(spark, root), top)
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(checkpoint_root(spark))

@@ -6,11 +6,10 @@ an empty file has no rows, a leading UTF-8 byte-order mark is dropped, and
 ``.gz`` files are inflated.  Invalid UTF-8 becomes U+FFFD.  Names starting
 with ``_`` or ``.`` are hidden, as is everything inside a hidden directory.
 
-A gzip file that is cut short would make the reader fail half-way, or keep
-the lines before the damage if corrupt files were ignored.  So ``.gz`` files in
-scope are checked first, in parallel on the executors, and the bad ones are
-pruned from the scan by a filter on the file's location, which Spark applies
-when it lists files, before anything is read.  They are reported as skipped.
+A gzip file that is cut short would make the text reader fail half-way.  So
+``.gz`` files are read whole and inflated first, which shows whether they are
+complete; damaged ones give no lines and are reported as skipped.  The two kinds
+are told apart by the file's location, when Spark lists the files.
 """
 
 from __future__ import annotations
@@ -24,16 +23,17 @@ from pyspark.sql import functions as F
 from wordmill.functions.gzipped import is_complete_gzip
 from wordmill.functions.paths import depth, uri_to_path
 from wordmill.sinks.fs import qualify, to_uri
+from wordmill.sources.stored_files import GZIP_SUFFIX, stored_file_lines
 
 _GLOB_CHARS = re.compile(r"[*?\[{]")
 
 
 @dataclass
 class TextScan:
-    """Lines of a scan and the gzip files it skipped because they are damaged."""
+    """Lines of a scan and the gzip files (path) it skipped because they are damaged."""
 
     lines: DataFrame
-    skipped: list[str]
+    skipped: DataFrame
     paths: list[str]
 
 
@@ -74,12 +74,6 @@ def _in_scope(spark: SparkSession, uri: Column, patterns: list[str], recursive:
     return cond
 
 
-def _plain(spark: SparkSession, uri: str) -> str:
-    """Plain path text (with scheme) of a URI string."""
-    jvm = spark.sparkContext._jvm
-    return jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri)).toString()
-
-
 def _as_list(paths: str | list[str]) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
@@ -95,17 +89,16 @@ def matches_visible(spark: SparkSession, pattern: str) -> bool:
     return any(not any(part.startswith(("_", ".")) for part in name) for name in names)
 
 
-def damaged_gzip_files(spark: SparkSession, paths: str | list[str], recursive: bool = False) -> DataFrame:
-    """URIs (as Spark reports file locations) of in-scope ``.gz`` files that are not complete gzip data."""
-    patterns = _as_list(paths)
+def _gzip_files(spark: SparkSession, patterns: list[str], recursive: bool) -> DataFrame:
+    """In-scope ``.gz`` files with their bytes: (uri, content)."""
     gz = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.gz")
         .load(patterns)
     )
-    gz = gz.where(_in_scope(spark, F.col("_metadata.file_path"), patterns, recursive))
-    return gz.where(~is_complete_gzip(F.col("content"))).select(F.col("_metadata.file_path").alias("uri"))
+    uri = F.col("_metadata.file_path")
+    return gz.where(_in_scope(spark, uri, patterns, recursive)).select(uri.alias("uri"), "content")
 
 
 def scan_text(
@@ -125,31 +118,28 @@ def scan_text(
     is the file's location as plain text, relative to ``relative_to`` when
     given (e.g. ``/corpus/a/b.txt`` under a mount point).
 
-    ``skip_damaged_gzip`` checks every in-scope ``.gz`` file first and leaves
-    damaged ones out (reported in ``skipped``).  Turning it off saves that
-    extra read of the gzip files; a damaged file then fails the job rather
-    than being read half-way.
+    With ``skip_damaged_gzip`` each ``.gz`` file is held in memory while it is
+    inflated, and damaged ones are left out (listed by ``skipped``).  Without
+    it they are streamed; a damaged file then fails the job.
     """
     patterns = _as_list(paths)
     for pattern in patterns:
         if not matches_visible(spark, pattern):
             raise FileNotFoundError(f"{pattern} matches hidden files only")
-    reader = spark.read.option("recursiveFileLookup", "true")
-    raw = reader.text(patterns)
     uri = F.col("_metadata.file_path")
+    raw = spark.read.option("recursiveFileLookup", "true").text(patterns)
     raw = raw.where(_in_scope(spark, uri, patterns, recursive))
-    damaged = []
     if skip_damaged_gzip:
-        damaged = [r.uri for r in damaged_gzip_files(spark, patterns, recursive).collect()]
-    if damaged:
-        raw = raw.where(~uri.isin(damaged))
-    skipped = [_plain(spark, u) for u in damaged]
-    if relative_to is not None:
-        base = qualify(spark, relative_to).rstrip("/")
-        skipped = [s[len(base):] if s.startswith(base + "/") else s for s in skipped]
-    path = _display_path(spark, uri, relative_to)
-    lines = raw.select(path.alias("path"), F.make_valid_utf8(F.col("value")).alias("line"))
-    return TextScan(lines=lines, skipped=skipped, paths=patterns)
+        raw = raw.where(~uri.endswith(GZIP_SUFFIX))
+    lines = raw.select(uri.alias("uri"), F.make_valid_utf8(F.col("value")).alias("line"))
+    skipped = damaged_gzip_report(spark, patterns, recursive, relative_to)
+    if skip_damaged_gzip:
+        inflated = stored_file_lines(_gzip_files(spark, patterns, recursive), keep=(), path="uri", numbered=False)
+        lines = lines.unionByName(inflated)
+    else:
+        skipped = skipped.limit(0)
+    path = _display_path(spark, F.col("uri"), relative_to)
+    return TextScan(lines=lines.select(path.alias("path"), "line"), skipped=skipped, paths=patterns)
 
 
 def _display_path(spark: SparkSession, uri: Column, relative_to: str | None) -> Column:
@@ -165,5 +155,5 @@ def damaged_gzip_report(
     spark: SparkSession, paths: str | list[str], recursive: bool = False, relative_to: str | None = None
 ) -> DataFrame:
     """The damaged gzip files a scan of ``paths`` leaves out: one row per file, (path)."""
-    damaged = damaged_gzip_files(spark, paths, recursive)
+    damaged = _gzip_files(spark, _as_list(paths), recursive).where(~is_complete_gzip(F.col("content")))
     return damaged.select(_display_path(spark, F.col("uri"), relative_to).alias("path"))

@@ -4,10 +4,11 @@
   Each new file is read once (the file source records every file it has
   handed out in its checkpoint), decoded with the stored-file rules and its
   words added to running totals kept in the state store.
-* ``merge_batches`` keeps a totals table current from a table of stored files
-  grouped into daily batches.  Every merge commits the new totals together
-  with the ids of the files it counted as one new table version, so a rerun
-  or a restart never counts a file twice and a failed batch changes nothing.
+* ``run_daily_batches`` keeps a totals table current from a table of stored
+  files grouped into daily batches.  Each day commits its own word counts
+  together with the ids of the files it counted, so a rerun or a restart never
+  counts a file twice and a failed batch changes nothing.  Readers add the days
+  up; now and then they are compacted into one set of totals.
 """
 
 from __future__ import annotations
@@ -21,9 +22,9 @@ from pyspark.sql.types import BinaryType, LongType, StringType, StructField, Str
 
 from wordmill.functions.paths import depth, has_hidden_segment, strip_scheme, strip_scheme_text
 from wordmill.functions.times import utc_date
-from wordmill.operators.joins import fits_broadcast, join_bounded
+from wordmill.operators.joins import join_bounded
 from wordmill.operators.words import count_words, tokenize
-from wordmill.sinks.versioned import commit, read_part
+from wordmill.sinks.versioned import commit, committed_versions, current_version, read_part, version_dir
 from wordmill.sources.stored_files import stored_file_lines
 from wordmill.sources.text import static_prefix
 from wordmill.streaming.changelog import write_changes
@@ -37,6 +38,9 @@ BINARY_FILE_SCHEMA = StructType([
     StructField("content", BinaryType()),
 ])
 
+# Merged days after which the totals are compacted.
+COMPACT_AFTER = 30
+
 
 def watched_files(spark: SparkSession, pattern: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream of new files matching ``pattern`` with their bytes: (path, content).
@@ -79,6 +83,25 @@ def batch_dates(files: DataFrame, spark: SparkSession, time_col: str = "modifica
     return [r.d for r in days.collect()]
 
 
+def _stored(spark: SparkSession, table: str) -> tuple[DataFrame | None, DataFrame | None, list[int]]:
+    """Word counts, counted files, and the days merged since the totals were compacted."""
+    days, totals = f"{table}/days", f"{table}/totals"
+    full = current_version(spark, totals)
+    through = 0 if full is None else read_part(spark, totals, "through", full).first().version
+    recent = committed_versions(spark, days, after=through)
+    folders = [version_dir(days, v) for v in recent] + ([] if full is None else [version_dir(totals, full)])
+    if not folders:
+        return None, None, recent
+    counts, seen = (spark.read.parquet(*[f"{d}/{part}" for d in folders]) for part in ("counts", "files"))
+    return counts, seen, recent
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("word").agg(
+        F.sum("cnt").cast("bigint").alias("cnt"), F.max("last_batch").alias("last_batch")
+    )
+
+
 def _on_days(ts, days: list[date]):
     """TRUE for timestamps within the given UTC days, as ranges on the raw column.
 
@@ -102,71 +125,59 @@ def merge_batches(
 ) -> int | None:
     """Merge the files of the given UTC days into the totals table as one commit.
 
-    New files are those whose ``key`` the table has not recorded.  Their word
-    counts are added to the totals (new words inserted, ``last_batch`` set to
-    the latest day that contained the word) and their keys recorded.  Returns
-    the committed version, or None when there was nothing new.
+    New files are those whose ``key`` the table has not recorded.  Only their
+    own word counts and keys are written; earlier days stay as they are.
+    Returns the committed version, or None when there was nothing new.
     """
     batch = files.where(_on_days(F.col(time_col), days)).withColumn("batch", utc_date(F.col(time_col), spark))
-    done = read_part(spark, table, "processed")
-    totals = read_part(spark, table, "totals")
-    if done is not None:
-        batch = join_bounded(batch, done, on=key, how="left_anti", max_rows=1_000_000)
-    batch = batch.cache()
-    new = None
-    try:
-        if batch.isEmpty():
-            return None
-        lines = stored_file_lines(batch, keep=(key, "batch"), numbered=False)
-        counts = count_words(tokenize(lines, keep=["batch"]), by=["batch"])
-        new = counts.groupBy("word").agg(F.sum("cnt").alias("cnt"), F.max("batch").alias("last_batch")).cache()
-        merged, untouched = new, None
-        if totals is not None:
-            if fits_broadcast(new):
-                # Only words of this batch change: split the stored totals by a
-                # broadcast of the batch's words, without shuffling them, and
-                # group only the touched words again.
-                words = F.broadcast(new.select("word"))
-                untouched = totals.join(words, on="word", how="left_anti")
-                merged = totals.join(words, on="word", how="left_semi").unionByName(new)
-            else:
-                merged = totals.unionByName(new)
-        merged = merged.groupBy("word").agg(
-            F.sum("cnt").cast("bigint").alias("cnt"), F.max("last_batch").alias("last_batch")
-        )
-        if untouched is not None:
-            merged = merged.unionByName(untouched.select("word", "cnt", "last_batch"))
-        seen = batch.select(key)
-        if done is not None:
-            seen = done.unionByName(seen)
-        return commit(spark, table, {"totals": merged, "processed": seen})
-    finally:
-        batch.unpersist()
-        if new is not None:
-            new.unpersist()
+    _, seen, _ = _stored(spark, table)
+    if seen is not None:
+        batch = join_bounded(batch, seen, on=key, how="left_anti", max_rows=1_000_000)
+    if batch.select(key).isEmpty():
+        return None
+    lines = stored_file_lines(batch, keep=(key, "batch"), numbered=False)
+    counts = count_words(tokenize(lines, keep=["batch"]), by=["batch"]).withColumnRenamed("batch", "last_batch")
+    return commit(spark, f"{table}/days", {"counts": _summed(counts), "files": batch.select(key)})
+
+
+def compact(spark: SparkSession, table: str) -> None:
+    """Add up all merged days into one set of totals, which later reads start from."""
+    counts, seen, recent = _stored(spark, table)
+    if recent:
+        through = spark.createDataFrame([(recent[-1],)], "version bigint")
+        commit(spark, f"{table}/totals", {"counts": _summed(counts), "files": seen, "through": through})
 
 
 def run_daily_batches(
-    spark: SparkSession, files: DataFrame, table: str, through: date | None = None, catch_up: bool = False
+    spark: SparkSession, files: DataFrame, table: str, through: date | None = None, compact_after: int = COMPACT_AFTER
 ) -> list[int]:
-    """Merge every pending day up to ``through`` in date order; returns the committed versions.
+    """Merge every day up to ``through`` that has new files, in date order, each as its own commit.
 
-    By default each day is its own commit.  With ``catch_up`` all pending
-    days are merged in one commit, which gives the same totals.
+    Returns the committed versions.
     """
-    days = [d for d in batch_dates(files, spark) if through is None or d <= through]
-    groups = [days] if catch_up else [[d] for d in days]
+    _, seen, recent = _stored(spark, table)
+    new = files.select("file_id", "modification_time")
+    if seen is not None:
+        new = new.join(seen, "file_id", "left_anti")
     out = []
-    for group in groups:
-        v = merge_batches(spark, files, table, group)
-        if v is not None:
-            out.append(v)
+    merged = len(recent)
+    for day in batch_dates(new, spark):
+        if through is not None and day > through:
+            break
+        version = merge_batches(spark, files, table, [day])
+        if version is None:
+            continue
+        out.append(version)
+        merged += 1
+        if merged >= compact_after:
+            compact(spark, table)
+            merged = 0
     return out
 
 
 def totals_table(spark: SparkSession, table: str) -> DataFrame:
-    """The committed totals: (word, cnt, last_batch)."""
-    totals = read_part(spark, table, "totals")
-    if totals is None:
+    """The committed totals: (word, cnt, last_batch), ``last_batch`` being the latest day with the word."""
+    counts, _, _ = _stored(spark, table)
+    if counts is None:
         raise FileNotFoundError(f"no committed totals at {table}")
-    return totals
+    return _summed(counts)
