@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from conftest import duck, rows, tables_dir
-from wordmill.plans import documents, feed, listings, results
+from wordmill.plans import corpus, documents, feed, listings, results
 
 CASES = {
     "word_count_from_column": (documents.word_count_from_column, documents.RANKED_WORDS_OF_DOCUMENTS_SQL),
@@ -23,6 +23,8 @@ CASES = {
     "inventory_snapshot_upsert": (listings.inventory_snapshot_upsert, listings.INVENTORY_SNAPSHOT_UPSERT_SQL),
     "run_directory_catalog": (results.run_directory_catalog, results.RUN_DIRECTORY_CATALOG_SQL),
     "merge_run_outputs": (results.merge_run_outputs, results.MERGE_RUN_OUTPUTS_SQL),
+    "pack_small_files": (corpus.pack_small_files, corpus.PACK_SMALL_FILES_SQL),
+    "ranked_run_changes": (results.ranked_run_changes, results.RANKED_RUN_CHANGES_SQL),
     "latest_run_counts": (results.latest_run_counts, results.LATEST_RUN_COUNTS_SQL),
 }
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordmill.operators.deliveries import first_deliveries
+from wordmill.operators.joins import join_bounded
 from wordmill.operators.words import count_words, tokenize
 from wordmill.plans.sql_fragments import HAS_WORDS, LINES_OF, WORDS_OF
 from wordmill.sources.columns import lines_from_column
@@ -161,3 +162,20 @@ def late_arrivals_by_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     # One row per delay, so this order is over a few rows.
     later = Window.orderBy(F.desc("delay_hours")).rowsBetween(Window.unboundedPreceding, -1)
     return counts.withColumn("n_later", F.coalesce(F.sum("n_messages").over(later), F.lit(0)).cast("long"))
+
+
+def repair_feed_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each message's text with wrong decoding undone: (line_id, source_id, line, repaired).
+
+    Producers marked ``latin-1`` send UTF-8 text that was decoded as latin-1.
+    Their texts are turned back into bytes and decoded as UTF-8.  Texts for
+    which that is impossible stay as received, as do all other producers' texts.
+    """
+    latin = read_table(spark, tables_dir, "feed_sources").where(F.col("encoding") == "latin-1")
+    latin = latin.select("source_id", F.lit(True).alias("latin"))
+    messages = join_bounded(_messages(spark, tables_dir, ["source_id", "line"]), latin, on="source_id", how="left")
+    line = F.col("line")
+    one_byte = F.when(F.col("latin") & ~line.rlike(r"[^\x00-\xFF]"), line)
+    decoded = F.encode(one_byte, "ISO-8859-1").cast("string")
+    fixed = F.when(F.is_valid_utf8(decoded), decoded).otherwise(line)
+    return messages.select("line_id", "source_id", fixed.alias("line"), (~fixed.eqNullSafe(line)).alias("repaired"))

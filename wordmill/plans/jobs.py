@@ -13,6 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wordmill.operators.words import count_words, sort_by_count_desc, sort_by_word, tokenize
 from wordmill.sinks.text import input_locations, write_run, write_tsv
@@ -60,3 +61,22 @@ def word_count_ranked(
     ranked = sort_by_count_desc(counted_words(scan))
     target = write_run(ranked, base, run_id=run_id, single_file=single_file)
     return JobReport(output=target, skipped=scan.skipped)
+
+
+def single_file_rankings(spark: SparkSession, pattern: str, base: str) -> DataFrame:
+    """Save the word counts below ``base`` in both layouts, each as one part file; returns their lines.
+
+    (layout, line_no, line), ``layout`` being ``ranked`` or ``by_word``.  A part
+    file is read back whole, so the counts must fit in one task's memory.
+    """
+    ranked = word_count_ranked(spark, pattern, f"{base}/ranked", single_file=True).output
+    by_word = word_count_by_word(spark, pattern, f"{base}/by_word", single_file=True).output
+    found = [
+        spark.read.text(path, wholetext=True).select(F.lit(layout).alias("layout"), "value")
+        for layout, path in (("ranked", ranked), ("by_word", by_word))
+    ]
+    text = found[0].unionByName(found[1]).where("value <> ''")
+    lines = F.split(F.regexp_replace("value", r"\n\z", ""), "\n")
+    return text.select("layout", F.posexplode(lines).alias("pos", "line")).select(
+        "layout", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"
+    )

@@ -100,6 +100,29 @@ def latest_run_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def ranked_run_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each ranked run compared with the run before it: (run_time, word, cnt, prev_cnt, rank, prev_rank).
+
+    One row per word of either run; values are NULL where the word is missing.
+    """
+    ranked = (F.col("kind") == "ranked") & F.col("run_time").isNotNull()
+    parsed = _parsed(spark, tables_dir).where(ranked)
+    # One row per run.
+    following = F.lead("run_time").over(Window.orderBy("run_time"))
+    steps = parsed.select("run_time").distinct().select("run_time", following.alias("next_time"))
+    words = parsed.where(F.col("cnt").isNotNull()).groupBy("run_time", "word").agg(F.sum("cnt").cast("bigint").alias("cnt"))
+    # Equal counts share a rank, so ranks are worked out over a run's distinct counts, which are few.
+    above = Window.partitionBy("run_time").orderBy(F.desc("cnt")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = words.groupBy("run_time", "cnt").agg(F.count(F.lit(1)).alias("n"))
+    ranks = ranks.select("run_time", "cnt", (1 + F.coalesce(F.sum("n").over(above), F.lit(0))).alias("rank"))
+    now = join_bounded(words, ranks, on=["run_time", "cnt"])
+    before = join_bounded(now, steps.where(F.col("next_time").isNotNull()), on="run_time").select(
+        F.col("next_time").alias("run_time"), "word", F.col("cnt").alias("prev_cnt"), F.col("rank").alias("prev_rank")
+    )
+    both = now.join(before, ["run_time", "word"], "full")
+    return both.select("run_time", "word", "cnt", "prev_cnt", "rank", "prev_rank")
+
+
 # Parsed result lines, as DuckDB states them (shared by the SQL below).
 _PARSED = r"""
 SELECT out_dir, part_file, line_no, kind, run_time,
@@ -151,3 +174,17 @@ FROM p WHERE kind = 'ranked' AND run_time = (SELECT t FROM newest) AND cnt IS NO
 SKIPPED_LINES_PER_DIR_SQL = f"""
 SELECT out_dir, CAST(count(*) AS BIGINT) AS n_skipped FROM ({_PARSED}) WHERE cnt IS NULL GROUP BY out_dir
 """
+
+# Each ranked run beside the run before it, as DuckDB states it.
+RANKED_RUN_CHANGES_SQL = f"""
+WITH p AS (SELECT * FROM ({_PARSED}) WHERE kind = 'ranked' AND run_time IS NOT NULL),
+runs AS (SELECT run_time, lag(run_time) OVER (ORDER BY run_time) AS prev_time FROM (SELECT DISTINCT run_time FROM p)),
+w AS (SELECT run_time, word, CAST(sum(cnt) AS BIGINT) AS cnt FROM p WHERE cnt IS NOT NULL GROUP BY run_time, word),
+r AS (SELECT *, rank() OVER (PARTITION BY run_time ORDER BY cnt DESC) AS rank FROM w),
+found AS (SELECT run_time, word FROM r
+          UNION SELECT runs.run_time, r.word FROM runs JOIN r ON r.run_time = runs.prev_time)
+SELECT f.run_time, f.word, a.cnt, b.cnt AS prev_cnt, a.rank, b.rank AS prev_rank
+FROM found f JOIN runs ON runs.run_time = f.run_time
+LEFT JOIN r a ON a.run_time = f.run_time AND a.word = f.word
+LEFT JOIN r b ON b.run_time = runs.prev_time AND b.word = f.word
+"""
