@@ -247,7 +247,7 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     described = stored(described.join(first, "root").drop("root"))
     copies = described.where("doc_id > first").select(
         "doc_id", F.array(F.lit(0)).alias("begins"), F.array(F.col("n_words").cast("int")).alias("ends")
-    )
+    ).dropDuplicates(["doc_id"])
     originals = described.where("doc_id = first")
 
     symbols = originals.select("doc_id", F.explode(F.arrays_zip("names", "places")).alias("s")).select("doc_id", "s.names", "s.places")
@@ -270,7 +270,8 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     ``length`` words that also occurs in a document with a smaller ``doc_id`` is
     removed, judged on the texts as given; the others are joined by one space.
     The first document with a passage keeps it, and repeats within one document
-    stay.  Null and empty texts have no words.
+    stay.  Null and empty texts have no words.  Rows that share a ``doc_id`` are taken
+    to repeat one document and get the same result; those without one stay whole.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     spans = repeated_spans(docs, length)

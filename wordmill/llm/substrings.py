@@ -267,7 +267,7 @@ def repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
     described = stored(described.join(groups, "root").drop("root"))
     copies = described.where("copies > 1").select(
         "doc_id", F.array(F.lit(0)).alias("begins"), F.array(F.col("n_bytes").cast("int")).alias("ends")
-    )
+    ).dropDuplicates(["doc_id"])
 
     found = described.where("doc_id = first").select("doc_id", F.explode(F.arrays_zip("names", "places")).alias("a"))
     found = found.select("doc_id", "a.names", "a.places")
@@ -293,6 +293,7 @@ def without_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
     this document or another, is removed, judged on the texts as given.  All
     occurrences go, the first included.  ``kept`` is binary, as a cut can fall
     inside a character; ``n_spans`` counts the removed runs.  Null texts are empty.
+    A repeated row counts as another occurrence; rows without a ``doc_id`` stay whole.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     found = join_lookup(docs, repeated_strings(docs, length), "doc_id", 8 * F.size("begins"), "left")
