@@ -2,12 +2,13 @@
 
 Each stage takes (spark, docs, tables_dir) and returns the documents it keeps;
 ``run`` writes each stage's result and reads it back as the next one's input.
+Other columns are carried along under any name.  Rows that share a ``doc_id`` are
+one document, which stays or goes as a whole; an empty table stays empty.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wordmill.llm import language
 from wordmill.llm.decontamination import benchmark_passages
@@ -21,20 +22,17 @@ from wordmill.sources.tables import read_table
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop texts in no known language; fill in ``lang`` where it is missing."""
-    found = language.identified(docs, language.learn(docs)).where(F.col("lang_pred") != language.UNKNOWN)
-    named = found.groupBy("doc_id").agg(F.min("lang_pred").alias("_lang"))
-    return docs.join(named, "doc_id").withColumn("lang", F.coalesce("lang", "_lang")).select(docs.columns)
+    return language.in_known_languages(docs, language.learn(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the smallest doc_id of each group of near-duplicates."""
-    groups = similar_groups(docs)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep the smallest doc_id of each group of near-duplicates, and rows without one."""
+    others = similar_groups(docs).where("doc_id > component_id").select("doc_id")
+    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
+    """Drop documents that hold a benchmark item; rows without a doc_id can't be named and stay."""
     leaks = benchmark_passages(docs, read_table(spark, tables_dir, "benchmark"))
     return docs.join(stored(leaks.select("doc_id").distinct()), "doc_id", "left_anti").select(docs.columns)
 

@@ -16,8 +16,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructType
 
 from wordmill.llm.samples import labelled_sample
 from wordmill.llm.textbytes import Block, blocks, characters
@@ -159,32 +160,47 @@ def _identifier(known: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterat
                 score.append(1 - np.divide(ranked[:, 0], ranked[:, 1] + ranked[:, 0], where=ranked[:, 1] > 0, out=np.zeros(len(bits))))
             names = pa.array(np.array(languages, object)[np.concatenate(best)], pa.string())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("readable"), names, pa.array(np.concatenate(score))],
-                ["doc_id", "readable", "lang_pred", "score"],
+                [batch.column("row"), batch.column("readable"), names, pa.array(np.concatenate(score))],
+                ["row", "readable", "lang_pred", "score"],
             )
 
     return identify
 
 
-def identified(docs: DataFrame, samples: dict[str, str]) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score`` for every row of ``docs``.
-
-    The prediction reads the whole text and nothing else.  Texts that are null
-    or have no letter get ``und`` and score 0.  The score, from 0.5 for a tie
-    up to 1, compares the winner with the runner-up; with one language it is 1.
-    Without any sample every row is ``und``.
-    """
-    docs = docs.select("doc_id", "text")
+def _parsed(docs: DataFrame, samples: dict[str, str], row: Column) -> DataFrame:
+    """``row``, ``lang_pred`` and ``score`` for every row of ``docs``."""
     readable = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    unknown = [F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score")]
+    docs = docs.select(row.alias("row"), readable.alias("readable"), "text")
     if not samples:
-        return docs.select("doc_id", *unknown)
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, readable boolean, lang_pred string, score double"
+        return docs.select("row", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+    schema = StructType(docs.schema.fields[:2]).add("lang_pred", StringType()).add("score", DoubleType())
     known = compiled(samples)
     shared = docs.sparkSession.sparkContext.broadcast((known.names, known.codes, known.tables, known.scales))
-    found = docs.select("doc_id", readable.alias("readable"), "text").mapInArrow(_identifier(shared), schema)
+    found = docs.mapInArrow(_identifier(shared), schema)
     return found.select(
-        "doc_id",
+        "row",
         F.when(F.col("readable"), F.col("lang_pred")).otherwise(UNKNOWN).alias("lang_pred"),
         F.when(F.col("readable"), F.col("score")).otherwise(0.0).alias("score"),
     )
+
+
+def identified(docs: DataFrame, samples: dict[str, str]) -> DataFrame:
+    """``doc_id``, ``lang_pred`` and ``score`` for every row of ``docs``.
+
+    The prediction reads the whole text and nothing else.  Texts that are null
+    or have no letter get ``und`` and score 0.  The score, from 0.5 for a tie
+    up to 1, compares the winner with the runner-up; with one language it is 1.
+    Without any sample every row is ``und``.
+    """
+    return _parsed(docs, samples, F.struct("doc_id")).select("row.doc_id", "lang_pred", "score")
+
+
+def in_known_languages(docs: DataFrame, samples: dict[str, str]) -> DataFrame:
+    """The rows of ``docs`` that are not ``und``, with ``lang`` filled in where it is null.
+
+    Every row is judged by its own text, so ids may be null or repeated.
+    """
+    found = _parsed(docs, samples, F.struct("*")).where(F.col("lang_pred") != UNKNOWN)
+    own = {name: F.col("row").getField(name) for name in docs.columns}
+    own["lang"] = F.coalesce(own["lang"], "lang_pred")
+    return found.select(*[column.alias(name) for name, column in own.items()])

@@ -140,11 +140,12 @@ def mixed(docs: DataFrame, weights: DataFrame, seed: int = 0, max_repeats: int =
 
 
 def take_mix(docs: DataFrame, weights: DataFrame, seed: int = 0) -> DataFrame:
-    """The mixed documents themselves: each row of ``docs`` as often as the mix takes it."""
+    """The mixed documents themselves: each row of ``docs`` as often as the mix takes it.
+
+    Rows that share a ``doc_id``, or have none, are taken equally often.
+    """
     sizes = docs.select("doc_id", "source", F.regexp_count("text", F.lit(WORD)).alias("size"))
-    copies = mixed(sizes, weights, seed).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    return (
-        docs.join(copies, "doc_id")
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-        .select(docs.columns)
-    )
+    copies = mixed(sizes, weights, seed).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
+    rows = docs.select(F.col("doc_id").alias("id"), F.struct("*").alias("row"))
+    taken = rows.join(copies, F.col("id").eqNullSafe(F.col("doc_id")))
+    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")

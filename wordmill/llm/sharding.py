@@ -74,9 +74,9 @@ def sharded(docs: DataFrame, shards: int = 16, seed: int = 0) -> DataFrame:
     Shard sizes differ by at most one.  The same ``doc_id`` values, ``shards``
     and ``seed`` give the same places.  Texts, null or not, play no part; rows
     with equal ``doc_id`` get places of their own, in any order among them.
-    Columns named ``shard`` or ``slot`` are replaced.
+    Columns named ``shard`` or ``slot`` are replaced, all others are kept.
     """
-    docs = docs.drop("shard", "slot")
+    rows = docs.drop("shard", "slot").select("doc_id", F.struct("*").alias("row"))
     n = docs.count()
 
     @F.pandas_udf("long")
@@ -84,11 +84,13 @@ def sharded(docs: DataFrame, shards: int = 16, seed: int = 0) -> DataFrame:
         return pd.Series(permute(number.to_numpy(), n, seed))
 
     return (
-        numbered(docs, n, "_number")
-        .withColumn("_number", place("_number"))
-        .withColumn("shard", F.pmod("_number", F.lit(shards)).cast("int"))
-        .withColumn("slot", F.floor(F.col("_number") / F.lit(shards)).cast("long"))
-        .drop("_number")
+        numbered(rows, n, "number")
+        .withColumn("number", place("number"))
+        .select(
+            "row.*",
+            F.pmod("number", F.lit(shards)).cast("int").alias("shard"),
+            F.floor(F.col("number") / F.lit(shards)).cast("long").alias("slot"),
+        )
     )
 
 
