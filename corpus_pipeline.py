@@ -28,7 +28,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the smallest doc_id of each group of near-duplicates, and rows without one."""
     others = similar_groups(docs).where("doc_id > component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    # Once stored, the ids have a known size: few enough are broadcast, and no text is shuffled.
+    return docs.join(stored(others), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
