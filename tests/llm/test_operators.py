@@ -102,6 +102,20 @@ def test_repeated_passages(docs, texts):
     assert {r[0]: tuple(r)[1:] for r in without_repeats(docs, length).collect()} == expected
 
 
+def test_repeated_passages_with_doubled_ends(spark):
+    """A passage of exactly one window is found when words at its ends are doubled in only one document."""
+    rng = random.Random(11)
+    rows, sizes = [], {}
+    for i in range(0, 1200, 2):
+        passage = words(rng, 50)
+        first, last = passage[:rng.randint(1, 3)], passage[-rng.randint(1, 3):]
+        rows.append((i, " ".join([*"vwxyz", *passage, *"vwxyz"])))
+        rows.append((i + 1, " ".join([*first * (i % 3 != 0), *passage, *last * (i % 3 != 1)])))
+        sizes[i], sizes[i + 1] = 0, 50
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r["doc_id"]: r["n_removed"] for r in without_repeats(docs, 50).collect()} == sizes
+
+
 def test_repeated_strings(docs, texts):
     length = 200
     own = {i: (t or "").encode() for i, t in texts.items()}

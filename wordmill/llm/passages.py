@@ -52,6 +52,31 @@ class Symbols:
         )
 
 
+def _breaks(found: Words, s: Symbols, at: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
+    """The nearest word on one side of each symbol ``at`` that can't belong to another copy of it.
+
+    One entry for every symbol, its own first word where there is none to name, and
+    the symbols whose neighbouring words are a copy, though named otherwise.
+    """
+    word = s.begin.copy()
+    size = s.end - s.begin
+    inner, outer = (s.end - 1, s.begin - 1) if step < 0 else (s.begin, s.end)
+    lowest, highest = found.offsets[s.text], found.offsets[s.text + 1] - 1
+    copies, k = [np.zeros(0, np.int64)], 0
+    while len(at):
+        copies.append(at[size[at] == k])
+        at = at[size[at] > k]
+        beyond = outer[at] + step * k
+        inside = (beyond >= lowest[at]) & (beyond <= highest[at])
+        copies.append(at[~inside])
+        at, beyond = at[inside], beyond[inside]
+        differs = found.hashes[beyond] != found.hashes[inner[at] + step * k]
+        word[at[differs]] = beyond[differs]
+        at = at[~differs]
+        k += 1
+    return word, np.concatenate(copies)
+
+
 def recompressed(found: Words, long: int) -> Symbols:
     """Rewrite each text until its symbols cover ``long`` words or have no partner left."""
     n = len(found.hashes)
@@ -75,15 +100,14 @@ def recompressed(found: Words, long: int) -> Symbols:
             # A symbol that looked for a partner in vain depends on the neighbour that it saw.
             before = np.concatenate([[True], s.text[1:] != s.text[:-1]])
             after = np.concatenate([before[1:], [True]])
-            alone_left, alone_right = looks_left & heads, looks_right & tails
-            if kind == "run":
-                # Single symbols only meet other names here; the pairs decide what becomes of them.
-                in_run = ~heads | ~tails
-                alone_left, alone_right = alone_left & in_run, alone_right & in_run
             far = 1 << 40
             from_, to = s.needs_from.copy(), s.needs_to.copy()
-            for alone, edge, step in ((alone_left, before, -1), (alone_right, after, 1)):
+            for alone, edge, step in ((looks_left & heads, before, -1), (looks_right & tails, after, 1)):
                 at = np.flatnonzero(alone & ~edge)
+                if kind == "run":
+                    # One word that breaks the repetition is enough to tell that the neighbour is not the same.
+                    word, at = _breaks(found, s, at, step)
+                    from_, to = np.minimum(from_, word), np.maximum(to, word + 1)
                 from_[at] = np.minimum(from_[at], s.needs_from[at + step])
                 to[at] = np.maximum(to[at], s.needs_to[at + step])
                 to[alone & edge] = far  # what lies beyond the text's edge can't be inside a window
