@@ -177,6 +177,17 @@ def test_benchmark_passages(spark, docs, texts):
     assert benchmark_passages(docs, benchmark.limit(0)).count() == 0
 
 
+def test_edited_benchmark_passages(spark):
+    """One word changed in the middle of a 50-word item leaves 41 of 51 shingles shared."""
+    rng = random.Random(12)
+    items = [words(rng, 50) for _ in range(600)]
+    texts = [" ".join([*words(rng, 15), *w[:25], "edited", *w[26:], *words(rng, 15)]) for w in items]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]): r["similarity"] for r in benchmark_passages(docs, benchmark).collect()}
+    assert found == {(i, i): pytest.approx(41 / 51) for i in range(600)}
+
+
 def test_language_of_unseen_texts(spark):
     rng = random.Random(1)
     syllables = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["sch", "ung", "ein", "or"]}

@@ -1,14 +1,14 @@
-"""Benchmark passages inside documents, found by fingerprints of item-sized windows.
+"""Benchmark passages inside documents, found by item-sized windows.
 
-Every benchmark item has a 64-bit SimHash of its word n-grams (shingles).  A
-window as long as the item slides over each document, and its fingerprint is
-looked up among those of the items of that length.  Fingerprints are indexed in
-eight blocks of eight bits: two that differ in at most 15 bits differ in at most
-one bit of some block, so looking up each block with up to one bit changed finds
-all within that radius.  Each find is then compared exactly.
+A window as long as the item slides over each document.  Windows and items are
+rows of word n-grams (shingles), and similar ones share many:
 
-Windows that share no shingle with any item can't be similar to one and are
-passed over.
+1. A window is passed over unless enough of its shingles occur in some item.
+2. Each item is listed under its rarest shingles only, as many as it takes for
+   every window similar to it to hold at least one of them.
+3. What remains is compared exactly.
+
+Both filters are bounds on the similarity, so no similar window is lost.
 """
 
 from __future__ import annotations
@@ -23,26 +23,9 @@ from pyspark.sql import functions as F
 
 from wordmill.llm.textbytes import blocks, ngrams, words
 
-RADIUS = 15
-BLOCKS = 8
 # Items are sent to every task in slices of about this many bytes of text; each slice is one pass over the documents.
 SLICE_BYTES = 16 << 20
 
-_BITS = np.array([[v >> b & 1 for b in range(8)] for v in range(256)], np.int16)
-_NEAR = np.array([[v, *(v ^ 1 << b for b in range(8))] for v in range(256)])  # values within one bit
-
-
-def bit_votes(shingles: np.ndarray) -> np.ndarray:
-    """Running totals of each fingerprint bit's votes (+1 or -1) over a row of shingles."""
-    bits = np.ascontiguousarray(shingles).view(np.uint8).reshape(-1, 8)
-    votes = 2 * _BITS[bits].reshape(-1, 64) - 1
-    return np.concatenate([np.zeros((1, 64), np.int32), np.cumsum(votes, 0, dtype=np.int32)])
-
-
-def fingerprints(votes: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """SimHash of the shingles ``begin`` to ``end`` as eight bytes, one row for each window."""
-    return np.packbits(votes[end] > votes[begin], axis=1)
-
 
 def similarity(window: np.ndarray, item: np.ndarray) -> float:
     """Jaccard similarity of two rows of shingles, each weighing as often as it occurs."""
@@ -52,40 +35,41 @@ def similarity(window: np.ndarray, item: np.ndarray) -> float:
     return float(np.minimum(a, b).sum() / np.maximum(a, b).sum())
 
 
-def index_items(texts: list[str], n: int) -> tuple[np.ndarray, dict[int, tuple]]:
-    """All shingles of the items, and per item length: places in ``texts``, shingles, fingerprints, block index.
-
-    The index maps block b and value v, as ``256 * b + v``, to the items whose block b is within one bit of v.
-    """
-    by_length: dict[int, tuple] = {}
+def index_items(texts: list[str], n: int, percent: int) -> tuple[np.ndarray, dict[int, tuple]]:
+    """All shingles of the items, and per item length: places in ``texts``, shingles, rarest shingles and whose they are."""
     shingles: dict[int, np.ndarray] = {}
     for block in blocks(pa.array(texts, pa.large_string())):
         found = words(block, fold_case=True)
         rows, starts = ngrams(found, n)
         for i in np.flatnonzero(np.diff(found.offsets) >= n):
             shingles[block.first + int(i)] = rows[starts[i]:starts[i + 1]]
+    known, times = np.unique(np.concatenate([np.zeros(0, np.uint64), *shingles.values()]), return_counts=True)
+    by_length: dict[int, tuple] = {}
     for length in sorted({len(s) for s in shingles.values()}):
         places = [i for i, s in shingles.items() if len(s) == length]
-        prints = np.concatenate([fingerprints(bit_votes(shingles[i]), np.array([0]), np.array([length])) for i in places])
-        keys = (256 * np.arange(BLOCKS)[None, :, None] + _NEAR[prints]).reshape(-1)
-        owner = np.repeat(np.arange(len(places)), BLOCKS * _NEAR.shape[1])
-        order = np.argsort(keys, kind="stable")
-        edges = np.searchsorted(keys[order], np.arange(256 * BLOCKS + 1))
-        by_length[length] = (places, [shingles[i] for i in places], prints, owner[order], edges)
-    known = np.unique(np.concatenate([np.zeros(0, np.uint64), *shingles.values()]))
+        own = np.array([shingles[i] for i in places])
+        # A similar window holds at least percent % of the item's shingles, so it can't miss all of these.
+        listed = length - -(-percent * length // 100) + 1
+        order = np.argsort(times[np.searchsorted(known, own)], axis=1, kind="stable")[:, :listed]
+        rare = np.take_along_axis(own, order, axis=1).reshape(-1)
+        owner = np.repeat(np.arange(len(places)), order.shape[1])
+        order = np.argsort(rare, kind="stable")
+        by_length[length] = (places, own, rare[order], owner[order])
     return known, by_length
 
 
-def within_radius(windows: np.ndarray, prints: np.ndarray, owner: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All (window, item) pairs whose fingerprints differ in at most ``RADIUS`` bits."""
-    keys = (256 * np.arange(BLOCKS) + windows).reshape(-1)
-    counts = edges[keys + 1] - edges[keys]
-    window = np.repeat(np.repeat(np.arange(len(windows)), BLOCKS), counts)
-    at = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts) + np.repeat(edges[keys], counts)
-    pairs = np.unique(window * len(prints) + owner[at])
-    window, item = pairs // len(prints), pairs % len(prints)
-    near = np.bitwise_count(windows[window] ^ prints[item]).sum(1) <= RADIUS
-    return window[near], item[near]
+def spread_out(first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers from each ``first`` up to its ``end``, after the index of the range that each is from."""
+    counts = end - first
+    source = np.repeat(np.arange(len(first)), counts)
+    return source, np.arange(len(source)) - np.repeat(np.cumsum(counts) - counts, counts) + first[source]
+
+
+def candidates(own: np.ndarray, begin: np.ndarray, width: int, rare: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """All pairs of a window, from ``begin`` on, and an item that has one of its rarest shingles there."""
+    at, entry = spread_out(np.searchsorted(rare, own, "left"), np.searchsorted(rare, own, "right"))
+    pair, window = spread_out(np.searchsorted(begin, at - width, "right"), np.searchsorted(begin, at, "right"))
+    return np.unique(np.column_stack([begin[window], owner[entry[pair]]]), axis=0)
 
 
 def _search(n: int, percent: int, items: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -93,12 +77,13 @@ def _search(n: int, percent: int, items: Broadcast) -> Callable[[Iterator[pa.Rec
         """The most similar window of one document for each item that it holds."""
         best: dict[int, tuple[float, int]] = {}
         before = np.concatenate([[0], np.cumsum(hits)])
-        votes = bit_votes(own)
-        for length, (places, shingles, prints, owner, edges) in by_length.items():
+        for length, (places, shingles, rare, owner) in by_length.items():
             width = min(length, len(own))
-            begin = np.flatnonzero(before[width:] > before[:len(before) - width])
-            window, item = within_radius(fingerprints(votes, begin, begin + width), prints, owner, edges)
-            for w, i in zip(begin[window].tolist(), item.tolist(), strict=True):
+            least = -(-percent * (width + length) // (100 + percent))  # what two rows of these lengths must share
+            begin = np.flatnonzero(before[width:] - before[:len(before) - width] >= least)
+            if not len(begin):
+                continue
+            for w, i in candidates(own, begin, width, rare, owner).tolist():
                 alike = similarity(own[w:w + width], shingles[i])
                 if 100 * alike >= percent and (-alike, w) < best.get(places[i], (0.0, 0)):
                     best[places[i]] = (-alike, w)
@@ -144,7 +129,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, n: int = 5, percen
     for part in range(slices):
         # About SLICE_BYTES of text, however large the benchmark is.
         rows = sorted(map(tuple, items.where(F.pmod(F.xxhash64("item_id"), F.lit(slices)) == part).collect()))
-        known, by_length = index_items([text for _, text in rows], n)
+        known, by_length = index_items([text for _, text in rows], n, percent)
         if len(known):
             shared = docs.sparkSession.sparkContext.broadcast(([item for item, _ in rows], known, by_length))
             held = docs.mapInArrow(_search(n, percent, shared), "doc_id long, item_id long, similarity double, first_word long")
