@@ -60,6 +60,12 @@ def test_stages_keep_clean_rows_and_their_columns(spark, docs, scratch):
         assert found.columns[:len(docs.columns)] == docs.columns and found.where("_before = 'own'").count() == found.count()
 
 
+def test_texts_stay_when_no_language_is_labelled(spark, docs, scratch):
+    found = corpus_pipeline.keep_known_languages(spark, docs.withColumn("lang", F.lit(None).cast("string")), str(scratch))
+    assert ids(found) == Counter({i: n for i, n in ids(docs).items() if i not in (30, 31)})
+    assert found.columns == docs.columns and found.where("lang is not null").count() == 0
+
+
 def test_a_mix_carries_rows_without_id(docs):
     weights = docs.select("source").distinct().withColumn("weight", F.lit(1.0))
     found = take_mix(docs, weights)

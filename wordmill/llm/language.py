@@ -198,8 +198,11 @@ def identified(docs: DataFrame, samples: dict[str, str]) -> DataFrame:
 def in_known_languages(docs: DataFrame, samples: dict[str, str]) -> DataFrame:
     """The rows of ``docs`` that are not ``und``, with ``lang`` filled in where it is null.
 
-    Every row is judged by its own text, so ids may be null or repeated.
+    Every row is judged by its own text, so ids may be null or repeated.  Without
+    any sample no language can be told, and all texts with a letter stay as they are.
     """
+    if not samples:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = _parsed(docs, samples, F.struct("*")).where(F.col("lang_pred") != UNKNOWN)
     own = {name: F.col("row").getField(name) for name in docs.columns}
     own["lang"] = F.coalesce(own["lang"], "lang_pred")
