@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+from pyspark.sql import functions as F
+
 from wordmill.plans import corpus, feed
 from wordmill.plans.jobs import single_file_rankings
 
@@ -58,3 +60,18 @@ def test_both_layouts_as_one_file_each(spark, tmp_path):
         ("ranked", 1, "(b,2)"), ("ranked", 2, "(,1)"), ("ranked", 3, "(a,1)"),
     ]
     assert len(list((tmp_path / "out/by_word").glob("part-*"))) == 1
+
+
+def test_single_files_are_read_back_in_blocks(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    expected = [f"{i:05}\t1" for i in range(3000)]
+    (tmp_path / "in/a.txt").write_text(" ".join(line[:5] for line in expected))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    try:
+        found = single_file_rankings(spark, f"{tmp_path}/in/*.txt", f"{tmp_path}/out").where("layout = 'by_word'")
+        rows = found.select("line_no", "line", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert sorted((r.line_no, r.line) for r in rows) == list(enumerate(expected, 1))
+    assert len({r.task for r in rows}) > 4

@@ -12,9 +12,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wordmill.operators.joins import join_bounded
 from wordmill.operators.words import count_words, sort_by_count_desc, sort_by_word, tokenize
 from wordmill.sinks.text import input_locations, write_run, write_tsv
 from wordmill.sources.text import TextScan, scan_text
@@ -63,20 +64,31 @@ def word_count_ranked(
     return JobReport(output=target, skipped=scan.skipped)
 
 
+def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the one file in ``path``, numbered from 1: (line_no, line).
+
+    A large file is read in blocks.  Each block's lines are counted where they are
+    read, and a running total over the short list of blocks gives its offset.
+    """
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("at"), F.col("value").alias("line")
+    )
+    blocks = lines.groupBy("block").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select("block", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return join_bounded(lines, offsets, on="block").select((F.col("at") + F.col("shift")).alias("line_no"), "line")
+
+
 def single_file_rankings(spark: SparkSession, pattern: str, base: str) -> DataFrame:
     """Save the word counts below ``base`` in both layouts, each as one part file; returns their lines.
 
-    (layout, line_no, line), ``layout`` being ``ranked`` or ``by_word``.  A part
-    file is read back whole, so the counts must fit in one task's memory.
+    (layout, line_no, line), ``layout`` being ``ranked`` or ``by_word``.  One task
+    writes each file, line by line; the files are read back in blocks.
     """
     ranked = word_count_ranked(spark, pattern, f"{base}/ranked", single_file=True).output
     by_word = word_count_by_word(spark, pattern, f"{base}/by_word", single_file=True).output
     found = [
-        spark.read.text(path, wholetext=True).select(F.lit(layout).alias("layout"), "value")
+        numbered_lines(spark, path).select(F.lit(layout).alias("layout"), "line_no", "line")
         for layout, path in (("ranked", ranked), ("by_word", by_word))
     ]
-    text = found[0].unionByName(found[1]).where("value <> ''")
-    lines = F.split(F.regexp_replace("value", r"\n\z", ""), "\n")
-    return text.select("layout", F.posexplode(lines).alias("pos", "line")).select(
-        "layout", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"
-    )
+    return found[0].unionByName(found[1])
