@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordmill.llm import language, quality
+from wordmill.llm.byte_pairs import decoded, encoded
 from wordmill.llm.decontamination import benchmark_passages
 from wordmill.llm.exact_dedup import exact_duplicates
 from wordmill.llm.mixing import WORD, mixed
 from wordmill.llm.passages import without_repeats
+from wordmill.llm.search import best_documents
 from wordmill.llm.sharding import sharded
 from wordmill.llm.similar import similar_groups
 from wordmill.llm.substrings import without_repeated_strings
@@ -106,3 +108,18 @@ def strings_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The number of tokens of every document."""
     return token_counts(read_table(spark, tables_dir, "documents"))
+
+
+def encoded_and_decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The byte-pair tokens of every document as a count and a digest, and a digest of what they decode to."""
+    found = decoded(encoded(read_table(spark, tables_dir, "documents")))
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return found.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(ids.cast("binary"), 256).alias("ids_sha256"), F.sha2("data", 256).alias("decoded_sha256"),
+    )
+
+
+def documents_for_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that rank highest for the text of each benchmark item."""
+    return best_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), 20)
