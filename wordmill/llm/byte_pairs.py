@@ -3,8 +3,9 @@
 The vocabulary is a rank file: one token's bytes and its rank a line.  The
 tokenizers library works on characters, so every byte stands as one printable
 character in its vocabulary, and the merges that built each token are recovered
-from the ranks.  A text is cut where white space follows anything else, as no
-token spans such a place; each different cut part is encoded once per task.
+from the ranks.  A text is cut where white space follows anything else, or a comma
+or full stop a letter, as no token spans such a place.  Different parts are few,
+and each is encoded once and kept.
 """
 
 from __future__ import annotations
@@ -12,8 +13,9 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Callable, Iterator, Sequence
-from itertools import chain
+from array import array
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +26,11 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 # The characters that the split pattern's \s stands for.
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-PARTS = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
+# Some of the letters that its \p{L} stands for.
+LETTERS = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u0233"
+PARTS = re.compile(f"[{WHITE}]*[{LETTERS}]++(?=[,.])|[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 # Encoded parts kept in each task, and the longest part that is kept.
-CACHED_PARTS = 200_000
+CACHED_PARTS = 400_000
 CACHED_LENGTH = 64
 
 
@@ -70,10 +74,10 @@ def tokenizer(ranks: dict[bytes, int]) -> Tokenizer:
     return found
 
 
-def _lists(values: list[np.ndarray]) -> pa.ListArray:
-    """One list a row."""
-    ends = np.cumsum([0, *map(len, values)])
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *values])))
+def _lists(values: list[bytes]) -> pa.ListArray:
+    """One list a row, from the bytes of its 32-bit numbers."""
+    ends = np.cumsum([0, *map(len, values)]) // 4
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(values), np.int32)))
 
 
 def _encoder(saved: Broadcast, columns: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -82,24 +86,27 @@ def _encoder(saved: Broadcast, columns: list[str]) -> Callable[[Iterator[pa.Reco
         library = Tokenizer.from_str(saved.value)
         places = "starts" in columns
         encode_parts = library.encode_batch if places else library.encode_batch_fast
-        known: dict[str, tuple[list[int], Sequence[int]]] = {}
+        known: dict[str, bytes] = {}  # the ids of each part as 32-bit numbers
+        within: dict[str, bytes] = {}  # where in the part each token begins
         for batch in batches:
             ids, starts = [], []
             for data in batch.column("_text"):
                 parts = PARTS.findall((data.as_py() or b"").decode("utf-8", "replace"))
-                new = set(parts).difference(known)
+                new = list(set(parts).difference(known))
                 if len(known) + len(new) > CACHED_PARTS:
                     known.clear()
-                    new = set(parts)
-                new = list(new)
+                    within.clear()
+                    new = list(set(parts))
                 for part, found in zip(new, encode_parts(new, add_special_tokens=False), strict=True):
-                    known[part] = found.ids, [start for start, _ in found.offsets] if places else ()
+                    known[part] = array("i", found.ids).tobytes()
+                    if places:
+                        within[part] = array("i", [start for start, _ in found.offsets]).tobytes()
                 own = [known[part] for part in parts]
-                ids.append(np.fromiter(chain.from_iterable(x for x, _ in own), np.int32))
+                ids.append(b"".join(own))
                 if places:
-                    within = np.fromiter(chain.from_iterable(x for _, x in own), np.int32)
                     before = np.cumsum([0, *map(len, parts)])[:-1]
-                    starts.append((within + np.repeat(before, [len(x) for x, _ in own])).astype(np.int32))
+                    first = np.repeat(before, [len(x) // 4 for x in own])
+                    starts.append((np.frombuffer(b"".join(map(within.__getitem__, parts)), np.int32) + first).astype(np.int32).tobytes())
                 for part in new:
                     if len(part) > CACHED_LENGTH:
                         del known[part]
@@ -129,10 +136,10 @@ def _decoder(saved: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
         byte_of = {character: b for b, character in enumerate(byte_characters())}
         tokens = {rank: bytes(map(byte_of.__getitem__, name)) for name, rank in saved.value.items()}
         for batch in batches:
-            data = [b"".join(map(tokens.__getitem__, ids.as_py() or ())) for ids in batch.column("ids")]
-            texts = [d.decode("utf-8", "replace") for d in data]
-            added = [pa.array(data, pa.binary()), pa.array(texts, pa.string())]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *added], [*batch.schema.names, "data", "text"])
+            lists = batch.column("ids").fill_null([])
+            ids, ends = lists.flatten().to_pylist(), np.cumsum([0, *lists.value_lengths().to_pylist()])
+            data = [b"".join(map(tokens.__getitem__, ids[a:b])) for a, b in pairwise(ends)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(data, pa.binary())], [*batch.schema.names, "data"])
 
     return decode
 
@@ -148,4 +155,5 @@ def decoded(tokens: DataFrame, ranks: str | None = None) -> DataFrame:
     names = {"".join(characters[b] for b in token): rank for token, rank in read_ranks(ranks or default_ranks()).items()}
     saved = tokens.sparkSession.sparkContext.broadcast(names)
     kind = tokens.schema["doc_id"].dataType.simpleString()
-    return tokens.select("doc_id", "ids").mapInArrow(_decoder(saved), f"doc_id {kind}, ids array<int>, data binary, text string")
+    found = tokens.select("doc_id", "ids").mapInArrow(_decoder(saved), f"doc_id {kind}, ids array<int>, data binary")
+    return found.withColumn("text", F.make_valid_utf8(F.col("data").cast("string")))
