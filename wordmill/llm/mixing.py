@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordmill.llm.shared import stored
+from wordmill.llm.shared import join_lookup, stored
 
 CHUNK_ROWS = 20_000
 LANDING = 16
@@ -145,7 +145,7 @@ def take_mix(docs: DataFrame, weights: DataFrame, seed: int = 0) -> DataFrame:
     Rows that share a ``doc_id``, or have none, are taken equally often.
     """
     sizes = docs.select("doc_id", "source", F.regexp_count("text", F.lit(WORD)).alias("size"))
-    copies = mixed(sizes, weights, seed).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
+    copies = stored(mixed(sizes, weights, seed).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies")))
     rows = docs.select(F.col("doc_id").alias("id"), F.struct("*").alias("row"))
-    taken = rows.join(copies, F.col("id").eqNullSafe(F.col("doc_id")))
+    taken = join_lookup(rows, copies, F.col("id").eqNullSafe(F.col("doc_id")), F.lit(12))
     return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")

@@ -4,18 +4,23 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+@cache
+def _own_root() -> str:
+    return tempfile.mkdtemp(prefix="wordmill-")
+
+
 def shared_root(spark: SparkSession) -> str:
-    """The folder in ``spark.checkpoint.dir``; a fresh local one where the setting is missing."""
+    """The folder in ``spark.checkpoint.dir``.  Without one, a session on a single machine gets a fresh folder."""
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="wordmill-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    return root.rstrip("/")
+    if not root and not spark.sparkContext._jsc.isLocal():
+        raise RuntimeError("spark.checkpoint.dir is not set; it must name storage that all executors share")
+    return (root or _own_root()).rstrip("/")
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -36,7 +41,7 @@ def stored(df: DataFrame) -> DataFrame:
 BROADCAST_BYTES = 64 << 20
 
 
-def join_lookup(big: DataFrame, small: DataFrame, on: str, width: Column, how: str = "inner") -> DataFrame:
+def join_lookup(big: DataFrame, small: DataFrame, on: str | Column, width: Column, how: str = "inner") -> DataFrame:
     """Join ``big`` with a stored table that is usually small, without moving ``big`` where that is so.
 
     ``width`` gives a row's size in bytes.  Up to ``BROADCAST_BYTES`` in all,
