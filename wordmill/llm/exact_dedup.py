@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordmill.llm.shared import stored
+from wordmill.llm.shared import join_lookup, stored
 
 ADDED = ("keep_id", "group_size", "kept")
 
@@ -30,10 +30,10 @@ def exact_duplicates(
     too.  Other columns are carried along; those named like an added column are
     replaced.  An empty table gives an empty result.
 
-    Only hashes are shuffled for texts that occur once.  Texts whose hash
-    repeats are then grouped by hash and text, which compares their bytes and
-    collapses copies inside each task first, so a text with any number of
-    copies stays cheap.  Where one hash stands for several texts, rows are
+    Hashes are grouped first.  Repeated ones are looked up where the texts are read,
+    and only those texts are then grouped by hash and text, which compares their
+    bytes and collapses copies inside each task first, so a text with any number
+    of copies stays cheap.  Where one hash stands for several texts, rows are
     matched by hash and text instead of by hash alone.
     """
     pick = {"smallest": F.min, "largest": F.max}[keep]
@@ -44,9 +44,9 @@ def exact_duplicates(
     def group(df: DataFrame, *keys: str) -> DataFrame:
         return df.groupBy(*keys).agg(pick("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
 
-    groups = group(rows, "_hash")
+    groups = stored(group(rows, "_hash"))
     repeated = groups.where("group_size > 1").select("_hash")
-    by_text = group(docs.join(repeated, "_hash", "left_semi"), "_hash", "text")
+    by_text = group(join_lookup(docs, repeated, "_hash", F.lit(16), "left_semi"), "_hash", "text")
     collisions = stored(by_text.groupBy("_hash").count().where("count > 1").select("_hash"))
     if collisions.isEmpty():
         found = rows.join(groups, "_hash")

@@ -267,7 +267,7 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     described = stored(docs.mapInArrow(_describe(length), schema)).where(F.col("n_words") >= length)
 
     # A copy of a whole earlier document has one name with it, and is covered from end to end.
-    first = described.groupBy("root").agg(F.min("doc_id").alias("first"))
+    first = stored(described.groupBy("root").agg(F.min("doc_id").alias("first")))
     described = stored(described.join(first, "root").drop("root"))
     copies = described.where("doc_id > first").select(
         "doc_id", F.array(F.lit(0)).alias("begins"), F.array(F.col("n_words").cast("int")).alias("ends")
@@ -276,13 +276,14 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
 
     symbols = originals.select("doc_id", F.explode(F.arrays_zip("names", "places")).alias("s")).select("doc_id", "s.names", "s.places")
     often = symbols.groupBy("names").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("names")
-    shared = symbols.join(often, "names").groupBy("doc_id").agg(F.collect_list("places").alias("shared"))
+    shared = symbols.join(stored(often), "names").groupBy("doc_id").agg(F.collect_list("places").alias("shared"))
     unsure = originals.where("unsure").select("doc_id", F.array().cast("array<int>").alias("shared"))
     to_scan = shared.unionByName(unsure).groupBy("doc_id").agg(F.flatten(F.collect_list("shared")).alias("shared"))
     found = join_lookup(docs, stored(to_scan), "doc_id", 4 * F.size("shared"))
     windows = stored(found.mapInArrow(_windows(length), "one long, two long, doc_id long, place int"))
 
     first = windows.groupBy("one", "two").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").drop("b")
+    first = stored(first)  # so that a join can split a window that very many documents have
     covered = windows.join(first, ["one", "two"]).where("doc_id > a").groupBy("doc_id").agg(F.collect_list("place").alias("places"))
     return stored(covered.mapInArrow(_spans(length), "doc_id long, begins array<int>, ends array<int>").unionByName(copies))
 

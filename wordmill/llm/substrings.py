@@ -263,7 +263,7 @@ def repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
         _describe(length), "doc_id long, root binary, n_bytes long, names array<long>, places array<int>"
     ))
     # Whole copies are covered from end to end; one of them stands for all in the search.
-    groups = described.groupBy("root").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
+    groups = stored(described.groupBy("root").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")))
     described = stored(described.join(groups, "root").drop("root"))
     copies = described.where("copies > 1").select(
         "doc_id", F.array(F.lit(0)).alias("begins"), F.array(F.col("n_bytes").cast("int")).alias("ends")
@@ -271,7 +271,7 @@ def repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
 
     found = described.where("doc_id = first").select("doc_id", F.explode(F.arrays_zip("names", "places")).alias("a"))
     found = found.select("doc_id", "a.names", "a.places")
-    often = found.groupBy("names").agg(F.count("*").alias("members")).where("members > 1")
+    often = stored(found.groupBy("names").agg(F.count("*").alias("members")).where("members > 1"))
     to_scan = stored(found.join(often, "names").groupBy("doc_id").agg(F.collect_list("places").alias("anchors")))
     around = join_lookup(docs, to_scan, "doc_id", 4 * F.size("anchors")).mapInArrow(
         _surroundings(length), "name long, doc_ids array<long>, begins array<int>, around binary"
