@@ -165,3 +165,33 @@ def changes(listing: DataFrame) -> DataFrame:
     return grouped.select(
         "root", "snapshot_id", "taken_at", "path", change.alias("change"), F.col("len_after").alias("len")
     ).where(F.col("change").isNotNull())
+
+
+# Items that a size summary keeps on each level: ranks are right to about 0.1 %, in some 100 KB at most.
+SUMMARY_ITEMS = 4000
+
+
+def size_summaries(listing: DataFrame) -> DataFrame:
+    """A mergeable summary of each snapshot's file sizes: (snapshot_id, root, taken_at, n_files, sizes)."""
+    size = F.when(F.col("is_file"), F.col("len"))
+    return distinct_rows(listing).groupBy("snapshot_id", "root", "taken_at").agg(
+        F.count(size).alias("n_files"), F.kll_sketch_agg_bigint(size, SUMMARY_ITEMS).alias("sizes")
+    )
+
+
+def size_percentiles(summaries: DataFrame) -> DataFrame:
+    """Percentiles of each summary, and of all roots' latest ones together: (snapshot_id, n_files, p50, p90, p99).
+
+    The combined row has a null ``snapshot_id``.  Every percentile is the size of
+    a file.  Snapshots without files are left out.
+    """
+    latest = summaries.groupBy("root").agg(F.max("taken_at").alias("taken_at"))
+    filled = summaries.where("n_files > 0")
+    together = join_bounded(filled, latest, ["root", "taken_at"]).agg(
+        F.sum("n_files").alias("n_files"), F.kll_merge_agg_bigint("sizes", SUMMARY_ITEMS).alias("sizes")
+    )
+    rows = filled.select("snapshot_id", "n_files", "sizes").unionByName(together.where("n_files > 0"), allowMissingColumns=True)
+    shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    return rows.select(
+        "snapshot_id", "n_files", *(F.kll_sketch_get_quantile_bigint("sizes", F.lit(q)).alias(name) for name, q in shares.items())
+    )

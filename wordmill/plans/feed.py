@@ -7,15 +7,19 @@ what was stored (``lines_from_column``, ``tokenize``) use every row.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordmill.operators.deliveries import first_deliveries
 from wordmill.operators.joins import join_bounded
+from wordmill.operators.spelling import suggestions
 from wordmill.operators.words import count_words, tokenize
 from wordmill.plans.sql_fragments import HAS_WORDS, LINES_OF, WORDS_OF
 from wordmill.sources.columns import lines_from_column
 from wordmill.sources.tables import read_table, spread
+from wordmill.storage import work_dir
 
 # Heavy hitters: report every word with at least this share of all words ...
 HEAVY_SHARE = 0.002
@@ -72,6 +76,20 @@ def event_time_window_word_count(spark: SparkSession, tables_dir: str) -> DataFr
     return count_words(words, by=["window_start"])
 
 
+def spelling_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The more frequent word that each word of the feed most likely misspells.
+
+    Every message counts once.  Words are what stands between spaces and line
+    ends; see ``wordmill.operators.spelling.suggestions``.
+    """
+    msgs = _messages(spark, tables_dir, ["line"])
+    words = msgs.select(F.explode(F.split("line", "[ \\r\\n]+")).alias("word")).where("word <> ''")
+    counts = count_words(words)
+    location = work_dir(spark, f"spelling-{uuid.uuid4().hex}")
+    counts.write.parquet(location)
+    return suggestions(spark.read.parquet(location))
+
+
 def heavy_hitters(words: DataFrame) -> DataFrame:
     """Words holding at least ``HEAVY_SHARE`` of all words, with estimated counts.
 

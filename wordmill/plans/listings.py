@@ -50,6 +50,17 @@ def inventory_snapshot_upsert(spark: SparkSession, tables_dir: str, table: str |
     return current_inventory(spark, table)
 
 
+def file_size_percentiles(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """File-size percentiles of every snapshot and of all roots' latest ones together.
+
+    Writes a summary for each snapshot to ``table`` (default: a new one below the
+    checkpoint folder) and derives every percentile from the summaries alone.
+    """
+    table = table or work_dir(spark, f"sizes-{uuid.uuid4().hex}")
+    snap.size_summaries(_listing(spark, tables_dir)).write.parquet(table)
+    return snap.size_percentiles(spark.read.parquet(table))
+
+
 # Each root's latest listing, repeated rows once (shared by the SQL below).
 _LATEST = """
 SELECT DISTINCT f.* FROM file_status f
