@@ -113,3 +113,19 @@ def test_complete_listing_off_local_mounts_keeps_names(spark, tmp_path):
         (tmp_path / name).write_text("x")
     found = complete_inventory(spark, str(tmp_path), relative_to=str(tmp_path), posix=False)
     assert sorted(r.path for r in found.collect()) == ["/a b/x y.txt", "/p%20q/z.txt", "/plain/.hidden"]
+
+
+@pytest.mark.parametrize("pattern", ["*.txt", "?h.txt", "[_]h.txt", "{_h,.h}.txt"])
+def test_pattern_that_matches_hidden_files_only(spark, scratch, pattern):
+    (scratch / "_h.txt").write_text("hidden")
+    with pytest.raises(FileNotFoundError):
+        scan_text(spark, f"{scratch}/{pattern}")
+    (scratch / "h.txt").write_text("seen")
+    assert scan_text(spark, f"{scratch}/?.txt").lines.count() == 1
+
+
+@pytest.mark.parametrize("posix", [True, False])
+def test_complete_listing_of_one_file(spark, scratch, posix):
+    (scratch / "one file%20.txt").write_text("12345")
+    found = complete_inventory(spark, f"{scratch}/one file%20.txt", posix=posix).collect()
+    assert [(r["name"], r["len"], r["is_file"]) for r in found] == [("one file%20.txt", 5, True)]

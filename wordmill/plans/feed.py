@@ -12,6 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wordmill.functions.times import utc_date
 from wordmill.operators.deliveries import first_deliveries
 from wordmill.operators.joins import join_bounded
 from wordmill.operators.spelling import suggestions
@@ -90,6 +91,32 @@ def spelling_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return suggestions(spark.read.parquet(location))
 
 
+def trending_words(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
+    """Each UTC day's words against the ``days`` before: (day, word, cnt, prev_cnt, growth).
+
+    ``growth`` is the word's share of the day's words over its share of the
+    earlier days', null where it did not occur then.  Every message counts once,
+    by its event time.
+    """
+    msgs = _messages(spark, tables_dir, ["event_time", "line"]).where("event_time is not null")
+    daily = msgs.select(utc_date(F.col("event_time"), spark).alias("day"), "line")
+    counts = count_words(tokenize(lines_from_column(daily, "line", keep=["day"], numbered=False), keep=["day"]), by=["day"])
+
+    def with_past(df: DataFrame, keys: list[str], now: str, before: str) -> DataFrame:
+        """Each day's value next to the sum of the days before; every row is added to the days after it."""
+        ahead = df.withColumn("_ahead", F.explode(F.sequence(F.lit(0), F.lit(days))))
+        today = F.col("_ahead") == 0
+        values = [F.when(today, F.col(now)).alias(now), F.when(~today, F.col(now)).alias(before)]
+        moved = ahead.select(F.date_add("day", F.col("_ahead")).alias("day"), *keys, *values)
+        sums = moved.groupBy("day", *keys).agg(F.sum(now).alias(now), F.coalesce(F.sum(before), F.lit(0)).alias(before))
+        return sums.where(F.col(now).isNotNull())
+
+    totals = with_past(counts.groupBy("day").agg(F.sum("cnt").alias("total")), [], "total", "prev_total")
+    words = join_bounded(with_past(counts, ["word"], "cnt", "prev_cnt"), totals, on="day")
+    share, past = F.col("cnt") / F.col("total"), F.col("prev_cnt") / F.nullif("prev_total", F.lit(0))
+    return words.select("day", "word", "cnt", "prev_cnt", F.when(F.col("prev_cnt") > 0, share / past).alias("growth"))
+
+
 def heavy_hitters(words: DataFrame) -> DataFrame:
     """Words holding at least ``HEAVY_SHARE`` of all words, with estimated counts.
 
@@ -155,6 +182,22 @@ words AS (SELECT source_id, {WORDS_OF.format(line="line")} AS word FROM lines WH
 SELECT source_id, word, CAST(count(*) AS BIGINT) AS cnt FROM words GROUP BY source_id, word
 """
 
+# Words per UTC day against the seven days before, as DuckDB states it.
+TRENDING_WORDS_SQL = f"""
+WITH m AS ({_FIRST_DELIVERIES}),
+lines AS (SELECT CAST(timezone('UTC', event_time) AS DATE) AS day, {LINES_OF.format(text="line")} AS line
+          FROM m WHERE line <> '' AND event_time IS NOT NULL),
+words AS (SELECT day, {WORDS_OF.format(line="line")} AS word FROM lines WHERE {HAS_WORDS.format(line="line")}),
+c AS (SELECT day, word, count(*) AS cnt FROM words GROUP BY day, word),
+t AS (SELECT day, sum(cnt) AS total FROM c GROUP BY day),
+p AS (SELECT c.day, c.word, c.cnt, coalesce(sum(b.cnt), 0) AS prev_cnt
+      FROM c LEFT JOIN c b ON b.word = c.word AND b.day BETWEEN c.day - 7 AND c.day - 1 GROUP BY ALL)
+SELECT p.day, p.word, p.cnt, CAST(p.prev_cnt AS BIGINT) AS prev_cnt,
+       CASE WHEN p.prev_cnt > 0 THEN (p.cnt / t.total)
+            / (p.prev_cnt / (SELECT sum(total) FROM t b WHERE b.day BETWEEN p.day - 7 AND p.day - 1)) END AS growth
+FROM p JOIN t ON t.day = p.day
+"""
+
 # Words per UTC hour of event time, each message once, as DuckDB states them.
 EVENT_TIME_WINDOW_WORD_COUNT_SQL = f"""
 WITH m AS ({_FIRST_DELIVERIES}),

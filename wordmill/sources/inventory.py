@@ -166,6 +166,13 @@ def complete_inventory(
             ENTRY_SCHEMA,
         ))
         frontier = frontier.limit(0)
+    elif not posix:
+        path = spark._jvm.org.apache.hadoop.fs.Path(root)
+        status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
+        if status.isFile():
+            changed = pd.Timestamp(status.getModificationTime(), unit="ms", tz="UTC").to_pydatetime()
+            found.append(spark.createDataFrame([(top, False, status.getLen(), changed, None, None, None)], ENTRY_SCHEMA))
+            frontier = frontier.limit(0)
     while True:
         entries = frontier.repartition(slots, "path").mapInPandas(lister, ENTRY_SCHEMA).checkpoint()
         found.append(entries.where(~F.col("is_dir")))

@@ -83,7 +83,7 @@ def matches_visible(spark: SparkSession, pattern: str) -> bool:
     top = static_prefix(qualify(spark, pattern)).rstrip("/")
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
     found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
-    if "*" not in pattern or not len(found):
+    if not any(sign in pattern for sign in "*?[{") or not len(found):
         return True
     names = (status.getPath().toString()[len(top):].split("/") for status in found)
     return any(not any(part.startswith(("_", ".")) for part in name) for name in names)
