@@ -13,6 +13,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,8 @@ BINARY_FILE_SCHEMA = StructType([
     StructField("content", BinaryType()),
 ])
 
+# Days whose new files are read together.
+DAYS_PER_PASS = 31
 # Merged days after which the totals are compacted.
 COMPACT_AFTER = 30
 
@@ -129,15 +132,16 @@ def merge_batches(
     own word counts and keys are written; earlier days stay as they are.
     Returns the committed version, or None when there was nothing new.
     """
-    batch = files.where(_on_days(F.col(time_col), days)).withColumn("batch", utc_date(F.col(time_col), spark))
+    batch = files.where(_on_days(F.col(time_col), days))
     _, seen, _ = _stored(spark, table)
     if seen is not None:
         batch = join_bounded(batch, seen, on=key, how="left_anti", max_rows=1_000_000)
     if batch.select(key).isEmpty():
         return None
-    lines = stored_file_lines(batch, keep=(key, "batch"), numbered=False)
-    counts = count_words(tokenize(lines, keep=["batch"]), by=["batch"]).withColumnRenamed("batch", "last_batch")
-    return commit(spark, f"{table}/days", {"counts": _summed(counts), "files": batch.select(key)})
+    batch = batch.withColumn("batch", utc_date(F.col(time_col), spark))
+    words = tokenize(stored_file_lines(batch, keep=(key, "batch"), numbered=False), keep=["batch"])
+    counts = words.groupBy("word").agg(F.count("*").alias("cnt"), F.max("batch").alias("last_batch"))
+    return commit(spark, f"{table}/days", {"counts": counts, "files": batch.select(key)})
 
 
 def compact(spark: SparkSession, table: str) -> None:
@@ -148,26 +152,43 @@ def compact(spark: SparkSession, table: str) -> None:
         commit(spark, f"{table}/totals", {"counts": _summed(counts), "files": seen, "through": through})
 
 
+def _counts_by_day(spark: SparkSession, files: DataFrame, new: DataFrame, days: list[date], location: str) -> DataFrame:
+    """Word counts of the new files of some days, (word, cnt, day), written to ``location`` by day."""
+    time = F.col("modification_time")
+    batch = join_bounded(files.where(_on_days(time, days)), new.where(F.col("day").isin(days)), "file_id", max_rows=1_000_000)
+    batch = batch.where(F.col("day") == utc_date(time, spark))
+    words = tokenize(stored_file_lines(batch, keep=("file_id", "day"), numbered=False), keep=["day"])
+    counts = count_words(words, by=["day"])
+    counts.hint("rebalance", "day").write.partitionBy("day").parquet(location)
+    return spark.read.schema(counts.schema).parquet(location)
+
+
 def run_daily_batches(
     spark: SparkSession, files: DataFrame, table: str, through: date | None = None, compact_after: int = COMPACT_AFTER
 ) -> list[int]:
     """Merge every day up to ``through`` that has new files, in date order, each as its own commit.
 
-    Returns the committed versions.
+    Returns the committed versions.  New files are read once for up to
+    ``DAYS_PER_PASS`` days, whose counts are then committed one day after another.
     """
     _, seen, recent = _stored(spark, table)
-    new = files.select("file_id", "modification_time")
+    new = files.select("file_id", utc_date(F.col("modification_time"), spark).alias("day"))
     if seen is not None:
         new = new.join(seen, "file_id", "left_anti")
+    pending = f"{table}/pending/{uuid.uuid4().hex}"
+    # A file that is listed under several days counts on the first.
+    new.groupBy("file_id").agg(F.min("day").alias("day")).write.parquet(pending)
+    new = spark.read.parquet(pending)
+    days = [r["day"] for r in new.select("day").distinct().orderBy("day").collect()]  # one row a day
+    days = [day for day in days if day is not None and (through is None or day <= through)]
     out = []
     merged = len(recent)
-    for day in batch_dates(new, spark):
-        if through is not None and day > through:
-            break
-        version = merge_batches(spark, files, table, [day])
-        if version is None:
-            continue
-        out.append(version)
+    for i, day in enumerate(days):
+        if i % DAYS_PER_PASS == 0:
+            counts = _counts_by_day(spark, files, new, days[i:i + DAYS_PER_PASS], f"{pending}-{i}")
+        today = F.col("day") == F.lit(day)
+        own = counts.where(today).select("word", "cnt", F.col("day").alias("last_batch"))
+        out.append(commit(spark, f"{table}/days", {"counts": own, "files": new.where(today).select("file_id")}))
         merged += 1
         if merged >= compact_after:
             compact(spark, table)
