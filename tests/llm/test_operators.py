@@ -89,6 +89,14 @@ def test_similar_groups(docs, texts, n, percent):
     assert found == {i: (len(sets[i]), c) for i, c in enumerate(linked(len(texts), links))}
 
 
+def test_long_near_copies_at_a_high_threshold(spark):
+    """One set inside the other, 98.9 % alike, on both sides of a step in the number of histogram bins."""
+    rng = random.Random(13)
+    text = [str(rng.randrange(10**9)) for _ in range(23_150)]
+    docs = spark.createDataFrame([(1, " ".join(text)), (2, " ".join(text[:22_900]))], "doc_id long, text string")
+    assert {r["component_id"] for r in similar_groups(docs, 3, 97).collect()} == {1}
+
+
 def test_repeated_passages(docs, texts):
     length, first = 50, {}
     own = {i: (t or "").encode().split() for i, t in texts.items()}

@@ -8,6 +8,7 @@ similarity reaches a threshold.  All links count, but none is listed:
    similar sets share a shingle in a short prefix of that order.
 3. Sets that share a prefix shingle are compared by size, by the shingle's
    position, and by a small histogram of the rest, which rules out most.
+   Shingles with the same sets are looked at once, as similar sets share many.
    What remains are clusters of sets that may link.
 4. In each cluster every pair is compared exactly, once.
 
@@ -27,25 +28,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from wordmill.llm.groups import block_pairs, components, stars, whole_groups
-from wordmill.llm.shared import stored
+from wordmill.llm.shared import join_lookup, stored
 from wordmill.llm.textbytes import blocks, ngrams, words
 from wordmill.operators.joins import join_bounded
 
 # Shingles found in more than one of this many documents of a batch are put last, up to COMMON in all.
 COMMON_ONE_IN = 1000
 COMMON = 100_000
-# Bins of the smallest histogram.
+# Bins of the smallest histogram, and elements that a bin holds on average at most: a bin counts up to 255.
 HISTOGRAM = 32
+BIN_ELEMENTS = 64
 # Members of a prefix shingle, and of a cluster, that are compared in one block.
 SHINGLE_BLOCK = 4096
 CLUSTER_BLOCK = 512
 # Documents in clusters are looked up by broadcast up to this many (16 bytes each), by a shuffle beyond.
 LOOKUP_ROWS = 1_000_000
 
+# Documents described at a time, which bounds a task's memory.
+DESCRIBED_ROWS = 2000
+
 Batches = Iterator[pa.RecordBatch]
 Links = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
 
+def _parts(batches: Batches) -> Batches:
+    for batch in batches:
+        for start in range(0, batch.num_rows, DESCRIBED_ROWS):
+            yield batch.slice(start, DESCRIBED_ROWS)
+
+
 def _shingles(column: pa.Array, n: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for block in blocks(column):
         yield ngrams(words(block, fold_case=True), n)
@@ -70,7 +81,7 @@ def _common(n: int) -> Callable[[Batches], Batches]:
 def _bins(size: int, percent: int) -> int:
     """Enough bins, a power of two, for unrelated sets of this size to differ by more than similar ones may."""
     apart = (100 - percent) / (100 + percent)
-    return max(HISTOGRAM, 1 << int(np.ceil(np.log2(max(1.0, 6 * apart * apart * size)))))
+    return max(HISTOGRAM, 1 << int(np.ceil(np.log2(max(1.0, 6 * apart * apart * size, size / BIN_ELEMENTS)))))
 
 
 class Shapes:
@@ -111,7 +122,7 @@ def _describe(n: int, percent: int, common: Broadcast) -> Callable[[Batches], Ba
 
     def describe(batches: Batches) -> Batches:
         last, rank = common.value  # common shingles in numeric order, and each one's place among them
-        for batch in batches:
+        for batch in _parts(batches):
             sizes, keys, shapes, prefixes = [], [], [], []
             for found, starts in _shingles(batch.column("text"), n):
                 for begin, end in zip(starts[:-1], starts[1:], strict=True):
@@ -125,7 +136,7 @@ def _describe(n: int, percent: int, common: Broadcast) -> Callable[[Batches], Ba
                         at = np.minimum(np.searchsorted(last, own), len(last) - 1)
                         order = np.where(last[at] == own, rank[at] + 1, 0)
                         own = own[np.argsort(order, kind="stable")]
-                    prefixes.append(own[:len(own) - (percent * len(own) + 99) // 100 + 1].view(np.int64))
+                    prefixes.append(own[:len(own) - (percent * len(own) + 99) // 100 + 1].view(np.int64).copy())
             offsets = np.concatenate([[0], np.cumsum([len(p) for p in prefixes])]).astype(np.int32)
             values = np.concatenate([np.zeros(0, np.int64), *prefixes])
             yield pa.RecordBatch.from_arrays(
@@ -177,7 +188,7 @@ def _may_link(percent: int) -> Callable[[Batches], Batches]:
 
 def _sets(n: int) -> Callable[[Batches], Batches]:
     def build(batches: Batches) -> Batches:
-        for batch in batches:
+        for batch in _parts(batches):
             own = [
                 np.unique(found[begin:end]).tobytes()
                 for found, starts in _shingles(batch.column("text"), n)
@@ -240,15 +251,21 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
 
     schema = "doc_id long, n_shingles long, key binary, shape binary, prefix array<long>"
     described = stored(docs.mapInArrow(_describe(n, percent, shared), schema))
-    nodes = described.where("key is not null").groupBy("key").agg(F.min("doc_id").alias("node"))
+    nodes = stored(described.where("key is not null").groupBy("key").agg(F.min("doc_id").alias("node")))
     members = stored(described.select("doc_id", "n_shingles", "key").join(nodes, "key", "left").drop("key"))
 
-    prefixes = (
-        described.join(nodes.where("node is not null").select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
-        .select(F.col("doc_id").alias("node"), "n_shingles", "shape", F.posexplode("prefix").alias("place", "shingle"))
-    )
-    met = prefixes.drop("shape").withColumn("members", F.count("*").over(Window.partitionBy("shingle"))).where("members > 1")
-    met = stored(met).join(described.select(F.col("doc_id").alias("node"), "shape"), "node")
+    # Of equal sets, one goes on; the others are fewer to look up than the ones that do.
+    others = stored(members.where("doc_id <> node").select("doc_id").distinct())
+    single = join_lookup(described.where("doc_id is not null"), others, "doc_id", F.lit(8), "left_anti")
+    prefixes = single.select(F.col("doc_id").alias("node"), F.posexplode("prefix").alias("place", "shingle"))
+    group = Window.partitionBy("shingle")
+    # Sums of hashes tell sets of members apart; one too large for a long counts as a set of its own.
+    marks = [F.coalesce(F.try_sum(F.shiftrightunsigned(F.xxhash64("node", F.lit(i)), 18)).over(group), "shingle") for i in (0, 1)]
+    met = prefixes.select("*", F.count("*").over(group).alias("members"), *(m.alias(f"_{i}") for i, m in enumerate(marks)))
+    met = stored(met.where("members > 1"))
+    one_each = stored(met.groupBy("members", "_0", "_1").agg(F.min("shingle").alias("shingle")).select("shingle"))
+    met = join_lookup(met.drop("_0", "_1"), one_each, "shingle", F.lit(8), "left_semi")
+    met = join_lookup(met, described.select(F.col("doc_id").alias("node"), "n_shingles", "shape"), "node", F.octet_length("shape") + 16)
     met = block_pairs(met, "shingle", "node", "members", SHINGLE_BLOCK)
     clusters = components(met.mapInArrow(_may_link(percent), "a long, b long"))
 
