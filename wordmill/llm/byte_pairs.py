@@ -32,6 +32,8 @@ PARTS = re.compile(f"[{WHITE}]*[{LETTERS}]++(?=[,.])|[{WHITE}]*[^{WHITE}]+|[{WHI
 # Encoded parts kept in each task, and the longest part that is kept.
 CACHED_PARTS = 400_000
 CACHED_LENGTH = 64
+# Rows worked on at a time, which bounds a task's memory.
+ROWS = 1000
 
 
 def default_ranks() -> str:
@@ -74,6 +76,12 @@ def tokenizer(ranks: dict[bytes, int]) -> Tokenizer:
     return found
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS):
+            yield batch.slice(start, ROWS)
+
+
 def _lists(values: list[bytes]) -> pa.ListArray:
     """One list a row, from the bytes of its 32-bit numbers."""
     ends = np.cumsum([0, *map(len, values)]) // 4
@@ -88,7 +96,7 @@ def _encoder(saved: Broadcast, columns: list[str]) -> Callable[[Iterator[pa.Reco
         encode_parts = library.encode_batch if places else library.encode_batch_fast
         known: dict[str, bytes] = {}  # the ids of each part as 32-bit numbers
         within: dict[str, bytes] = {}  # where in the part each token begins
-        for batch in batches:
+        for batch in _parts(batches):
             ids, starts = [], []
             for data in batch.column("_text"):
                 parts = PARTS.findall((data.as_py() or b"").decode("utf-8", "replace"))
@@ -135,7 +143,7 @@ def _decoder(saved: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         byte_of = {character: b for b, character in enumerate(byte_characters())}
         tokens = {rank: bytes(map(byte_of.__getitem__, name)) for name, rank in saved.value.items()}
-        for batch in batches:
+        for batch in _parts(batches):
             lists = batch.column("ids").fill_null([])
             ids, ends = lists.flatten().to_pylist(), np.cumsum([0, *lists.value_lengths().to_pylist()])
             data = [b"".join(map(tokens.__getitem__, ids[a:b])) for a, b in pairwise(ends)]
