@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wordmill.llm import language, quality
-from wordmill.llm.decontamination import benchmark_passages
+from wordmill.llm.decontamination import RADIUS, FingerprintIndex, benchmark_passages, fingerprints
 from wordmill.llm.exact_dedup import exact_duplicates
 from wordmill.llm.mixing import mixed
 from wordmill.llm.passages import without_repeats
@@ -173,29 +173,45 @@ def test_shards_are_even_gapless_and_written_in_order(spark, docs, texts, scratc
     assert sorted(spark.read.parquet(str(scratch / "shards")).select("doc_id", "shard", "slot").collect()) == rows
 
 
-def test_benchmark_passages(spark, docs, texts):
+@pytest.mark.parametrize("exact", [False, True])
+def test_benchmark_passages(spark, docs, texts, exact):
     passage = texts[3].split()[10:45]
     edited = [*passage[:34], "other"]
     items = [(1, " ".join(passage).upper().replace("É", "é")), (2, "\n".join(edited)), (3, "never seen words in any text"), (4, "one"), (5, None), (None, "x")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    found = benchmark_passages(docs, benchmark).collect()
+    found = benchmark_passages(docs, benchmark, exact=exact).collect()
     holders = {i for i, t in texts.items() if " ".join(passage) in " ".join((t or "").split())}
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, k) for i in holders for k in (1, 2)}
     assert {r["similarity"] for r in found if r["item_id"] == 1} == {1.0}
-    assert benchmark_passages(docs, benchmark.limit(0)).count() == 0
+    assert benchmark_passages(docs, benchmark.limit(0), exact=exact).count() == 0
+    assert benchmark_passages(docs.limit(0), benchmark, exact=exact).count() == 0
 
 
-def test_edited_benchmark_passages(spark):
+@pytest.mark.parametrize("exact", [False, True])
+def test_edited_benchmark_passages(spark, exact):
     """One word changed in the middle of a 50-word item leaves 41 of 51 shingles shared."""
     rng = random.Random(12)
     items = [words(rng, 50) for _ in range(600)]
     texts = [" ".join([*words(rng, 15), *w[:25], "edited", *w[26:], *words(rng, 15)]) for w in items]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
-    found = {(r["doc_id"], r["item_id"]): r["similarity"] for r in benchmark_passages(docs, benchmark).collect()}
+    found = {(r["doc_id"], r["item_id"]): r["similarity"] for r in benchmark_passages(docs, benchmark, exact=exact).collect()}
     assert found == {(i, i): pytest.approx(41 / 51) for i in range(600)}
 
 
+def test_fingerprint_index_finds_all_within_the_radius():
+    rng = np.random.default_rng(3)
+    items = rng.integers(0, 1 << 63, (200, 30)).astype(np.uint64)
+    edited = items.copy()
+    edited[:, :6] = rng.integers(0, 1 << 63, (200, 6)).astype(np.uint64)
+    index = FingerprintIndex(items)
+    windows = np.concatenate([fingerprints(row, np.array([0]), 30, 1) for row in edited])
+    prints = np.concatenate([fingerprints(row, np.array([0]), 30, 1) for row in items])
+    expected = np.argwhere(np.bitwise_count(windows[:, None] ^ prints).sum(2) <= RADIUS)
+    assert len(expected) > 100
+    assert np.array_equal(np.concatenate(list(index.near(windows, 1))), expected)
+
+
 def test_language_of_unseen_texts(spark):
     rng = random.Random(1)
     syllables = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["sch", "ung", "ein", "or"]}
