@@ -13,8 +13,8 @@ from wordmill.functions.times import format_utc, parse_utc
 from wordmill.operators.snapshots import file_report
 from wordmill.sinks.text import UnsafeOutputError, copy_table
 from wordmill.sources.inventory import complete_inventory
-from wordmill.streaming.changelog import current_totals, write_changes
-from wordmill.streaming.feed import feed_stream, land_batch, start_ingest
+from wordmill.streaming.changelog import _changes, current_totals, write_changes
+from wordmill.streaming.feed import _landed_ids, feed_stream, land_batch, start_ingest
 
 SCHEMA = "line_id long, source_id long, event_time timestamp, arrival_time timestamp, attempt int, line string"
 NOON = dt.datetime(2026, 3, 5, 12)
@@ -53,6 +53,40 @@ def test_a_replayed_batch_changes_no_total(spark, scratch):
     assert [tuple(r) for r in current_totals(spark, str(scratch / "t")).collect()] == [("a", 3)]
 
 
+def test_compacted_totals_equal_the_whole_changelog(spark, scratch):
+    table, expected = str(scratch / "t"), {}
+    for batch_id in range(8):
+        changed = {word: batch_id * 10 + len(word) for word in ("a", "bb", "ccc") if (batch_id + len(word)) % 3}
+        expected |= changed
+        rows = spark.createDataFrame(list(changed.items()), "word string, cnt long")
+        for _ in range(2 if batch_id in (2, 5) else 1):  # batches 2 and 5 are replayed after their compaction
+            write_changes(rows, batch_id, table, compact_after=3)
+        assert dict(map(tuple, current_totals(spark, table).collect())) == expected
+    os.mkdir(f"{table}/batch_id=8")  # left behind by a write that died
+    assert dict(map(tuple, current_totals(spark, table).collect())) == expected
+    # Only what came after the last compaction is read again.
+    read = {f.split("/t/")[1].split("/")[0] for f in _changes(spark, table)[0].inputFiles()}
+    assert read == {"_compacted", "batch_id=6", "batch_id=7"}
+
+
+def test_landing_does_not_shuffle_the_landed_table(spark, scratch):
+    table = str(scratch / "feed")
+    land_batch(messages(spark, *[(i, NOON, 1) for i in range(100)]), table)
+    again = messages(spark, (7, NOON, 2), (250, NOON, 1))
+    found = _landed_ids(spark.read.parquet(table), again)
+    assert [r.line_id for r in found.collect()] == [7]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(line_id,7)" in plan and "LessThanOrEqual(line_id,250)" in plan
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_landing_an_empty_batch(spark, scratch):
+    table = str(scratch / "feed")
+    land_batch(messages(spark, (1, NOON, 1)), table)
+    land_batch(messages(spark, (1, NOON, 1)).where("false"), table)
+    assert spark.read.parquet(table).count() == 1
+
+
 def test_overwrite_spares_its_source(spark, scratch):
     for name in "ab":
         spark.range(3).write.parquet(str(scratch / "in" / name))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from conftest import duck, tables_dir
 from wordmill.operators.inventory_table import current_inventory, merge_snapshots
 from wordmill.plans.listings import INVENTORY_SNAPSHOT_UPSERT_SQL
-from wordmill.sinks.versioned import committed_versions
+from wordmill.sinks.versioned import committed_versions, read_part
 
 
 def snapshot_rows(df):
@@ -54,3 +54,16 @@ def test_out_of_order_merges_and_deletes(spark, scratch):
     assert current == latest_paths
     ever = {(r.root, r.path) for r in listing.select("root", "path").distinct().collect()}
     assert ever - current
+
+
+def test_a_merge_writes_only_the_roots_it_lists(spark, scratch):
+    table = str(scratch / "inv")
+    listing = spark.read.parquet(f"{tables_dir('sf0.01')}/file_status.parquet")
+    roots = [r.root for r in listing.select("root").distinct().orderBy("root").collect()]
+    assert len(roots) > 1
+    merge_snapshots(spark, table, listing)
+    before = snapshot_rows(current_inventory(spark, table))
+    version = merge_snapshots(spark, table, listing.where(F.col("root") == roots[0]))
+    written = read_part(spark, table, "paths", version)
+    assert [r.root for r in written.select("root").distinct().collect()] == [roots[0]]
+    assert snapshot_rows(current_inventory(spark, table)) == before

@@ -10,6 +10,9 @@ listing that showed it, ``listed_at`` (that listing's time) and ``first_seen``
 path is current when it was listed by its root's newest applied snapshot.
 Merging is therefore order-free and idempotent: applying a snapshot twice, or
 an older one after a newer one, leaves the current inventory unchanged.
+
+A merge writes only the roots that its snapshots list.  The rows of other roots stay
+in the version that wrote them last; each version has a small table that says which.
 """
 
 from __future__ import annotations
@@ -17,14 +20,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wordmill.operators.joins import fits_broadcast, join_bounded
+from wordmill.operators.joins import join_bounded
 from wordmill.operators.snapshots import distinct_rows, snapshots
-from wordmill.sinks.versioned import commit, current_version, read_part
+from wordmill.sinks.versioned import commit, current_version, read_part, version_dir
 
 VALUES = ["is_file", "len", "modification_time", "owner", "group_name", "permission", "snapshot_id"]
 CURRENT_COLUMNS = ["root", "path", *VALUES, "first_seen"]
 
 
+def _places(spark: SparkSession, table: str, version: int) -> DataFrame:
+    """The version that holds each root's rows: (root, stored_in)."""
+    places = read_part(spark, table, "roots", version)
+    return places.select("root", F.coalesce("stored_in", F.lit(version)).alias("stored_in"))
+
+
+def _rows_at(spark: SparkSession, table: str, places: DataFrame) -> DataFrame | None:
+    """The rows of the roots in ``places``; None when it is empty."""
+    versions = [r.stored_in for r in places.select("stored_in").distinct().collect()]  # at most one a root
+    if not versions:
+        return None
+    rows = spark.read.parquet(*[f"{version_dir(table, v)}/paths" for v in versions])
+    written_in = F.regexp_extract("_metadata.file_path", r"/v(\d{8})/paths/[^/]*$", 1).cast("int")
+    return join_bounded(rows.withColumn("stored_in", written_in), places, on=["root", "stored_in"], how="left_semi")
+
+
 def merge_snapshots(spark: SparkSession, table: str, listing: DataFrame) -> int:
     """Merge listing rows (any number of snapshots) into the inventory table; returns the version."""
     incoming = distinct_rows(listing).select(
@@ -32,28 +51,24 @@ def merge_snapshots(spark: SparkSession, table: str, listing: DataFrame) -> int:
         F.col("taken_at").alias("listed_at"),
         F.col("taken_at").alias("first_seen"),
     )
-    applied_in = snapshots(listing)
+    listed = snapshots(listing).coalesce(1).cache()  # one row a snapshot
+    roots = listed.select("root").distinct()
+    places = roots.withColumn("stored_in", F.lit(None).cast("int"))  # null: the version being written
+    applied = listed
     version = current_version(spark, table)
-    rows = read_part(spark, table, "paths", version)
-    applied = read_part(spark, table, "snapshots", version)
-    untouched = None
-    if rows is not None:
-        # Only roots that the incoming snapshots list can change; when those
-        # roots fit a broadcast, the others are carried into the new version
-        # without being shuffled.
-        roots = applied_in.select("root").distinct()
-        stored = rows.select("root", "path", *VALUES, "listed_at", "first_seen")
-        if fits_broadcast(roots):
-            untouched = stored.join(F.broadcast(roots), on="root", how="left_anti")
-            stored = stored.join(F.broadcast(roots), on="root", how="left_semi")
-        incoming = stored.select(*incoming.columns).unionByName(incoming)
-        applied_in = applied.unionByName(applied_in)
+    if version is not None:
+        known = _places(spark, table, version)
+        stored = _rows_at(spark, table, known.join(roots, on="root", how="left_semi"))
+        if stored is not None:
+            incoming = stored.select(*incoming.columns).unionByName(incoming)
+        places = known.join(roots, on="root", how="left_anti").unionByName(places)
+        applied = read_part(spark, table, "snapshots", version).unionByName(listed)
     newest = F.max_by(F.struct(*VALUES, "listed_at"), "listed_at")
     merged = incoming.groupBy("root", "path").agg(newest.alias("v"), F.min("first_seen").alias("first_seen"))
     merged = merged.select("root", "path", *[F.col(f"v.{c}").alias(c) for c in [*VALUES, "listed_at"]], "first_seen")
-    if untouched is not None:
-        merged = merged.unionByName(untouched)
-    return commit(spark, table, {"paths": merged, "snapshots": applied_in.distinct()})
+    version = commit(spark, table, {"paths": merged, "snapshots": applied.distinct(), "roots": places})
+    listed.unpersist()
+    return version
 
 
 def merge_history(spark: SparkSession, table: str, listing: DataFrame) -> None:
@@ -73,9 +88,8 @@ def merge_history(spark: SparkSession, table: str, listing: DataFrame) -> None:
 def current_inventory(spark: SparkSession, table: str) -> DataFrame:
     """Rows listed by their root's newest applied snapshot."""
     version = current_version(spark, table)
-    rows = read_part(spark, table, "paths", version)
-    applied = read_part(spark, table, "snapshots", version)
+    rows = None if version is None else _rows_at(spark, table, _places(spark, table, version))
     if rows is None:
         raise FileNotFoundError(f"no committed inventory at {table}")
-    newest = applied.groupBy("root").agg(F.max("taken_at").alias("listed_at"))
-    return rows.join(newest, on=["root", "listed_at"], how="left_semi").select(*CURRENT_COLUMNS)
+    newest = read_part(spark, table, "snapshots", version).groupBy("root").agg(F.max("taken_at").alias("listed_at"))
+    return join_bounded(rows, newest, on=["root", "listed_at"], how="left_semi").select(*CURRENT_COLUMNS)

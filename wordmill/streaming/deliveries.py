@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wordmill.streaming.changelog import write_changes
+from wordmill.streaming.changelog import current_rows, write_changes
 from wordmill.streaming.feed import with_trigger
 
 
@@ -29,23 +29,18 @@ def start_deliveries(
     again = F.when(F.size("deliveries") > 1, F.col("deliveries"))
     writer = (
         messages.select("line_id", "first", again.alias("deliveries")).writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: write_changes(df, batch_id, table))
+        .foreachBatch(lambda df, batch_id: write_changes(df, batch_id, table, key="line_id"))
         .option("checkpointLocation", checkpoint)
     )
     return with_trigger(writer, once, interval).start()
 
 
-def _current(spark: SparkSession, table: str, *columns: str) -> DataFrame:
-    latest = F.max_by(F.struct(*columns), "batch_id").alias("m")
-    return spark.read.parquet(table).groupBy("line_id").agg(latest).select("line_id", "m.*")
-
-
 def redelivery_delays(spark: SparkSession, table: str) -> DataFrame:
     """Every redelivery with its delay: (line_id, attempt, source_id, first_arrival, delay_seconds).
 
     The delay runs from the message's earliest arrival, in whole seconds.
     """
-    found = _current(spark, table, "first", "deliveries").select("line_id", "first", F.explode("deliveries").alias("d"))
+    found = current_rows(spark, table, "line_id", "first", "deliveries").select("line_id", "first", F.explode("deliveries").alias("d"))
     later = found.where((F.col("d.arrival_time") != F.col("first.arrival_time")) | (F.col("d.attempt") != F.col("first.attempt")))
     delay = F.floor((F.unix_micros("d.arrival_time") - F.unix_micros("first.arrival_time")) / 1_000_000)
     return later.select(
@@ -63,7 +58,7 @@ def producer_bursts(spark: SparkSession, table: str, gap_minutes: int = 10) -> D
     """
     gap = gap_minutes * 60_000_000
     time = F.unix_micros("event_time")
-    events = _current(spark, table, "first").select("first.source_id", "first.event_time").where("event_time is not null")
+    events = current_rows(spark, table, "line_id", "first").select("first.source_id", "first.event_time").where("event_time is not null")
     slots = events.groupBy("source_id", F.floor(time / gap).alias("slot")).agg(
         F.min("event_time").alias("begin"), F.max("event_time").alias("end"), F.count("*").alias("n"),
     )

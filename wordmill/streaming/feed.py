@@ -34,6 +34,9 @@ from wordmill.streaming.changelog import write_changes
 # Spark's file streams ignore files much older than the newest one; a late file must still be read.
 MAX_FILE_AGE = "36500d"
 
+# Messages of one batch whose ids (8 bytes each) may be broadcast.
+BROADCAST_IDS = 1_000_000
+
 FEED_COLUMNS = ["line_id", "source_id", "event_time", "arrival_time", "attempt", "line"]
 
 
@@ -50,25 +53,43 @@ def with_trigger(writer, once: bool, interval: str = "10 seconds"):
     return writer.trigger(availableNow=True) if once else writer.trigger(processingTime=interval)
 
 
+def _landed_ids(table: DataFrame, msgs: DataFrame) -> DataFrame:
+    """The line_ids of ``msgs`` that ``table`` holds already.
+
+    Ids are handed out in time order, so the range of a batch's ids lets the scan
+    skip most of a long history.  Up to ``BROADCAST_IDS`` of them are sent to that
+    scan; then the landed ids are never shuffled.
+    """
+    ids = msgs.select("line_id")
+    low, high, number = ids.agg(F.min("line_id"), F.max("line_id"), F.count("*")).first()
+    landed = table.where(F.col("line_id").between(low, high)).select("line_id")
+    if number > BROADCAST_IDS:
+        return landed.join(ids, on="line_id", how="left_semi")
+    return F.broadcast(landed.join(F.broadcast(ids), on="line_id", how="left_semi"))
+
+
 def land_batch(batch: DataFrame, table: str) -> None:
     """Append the messages of one micro-batch that the table does not hold yet.
 
     The batch is reduced to the lowest attempt of each line_id (redeliveries
     inside one batch included).  Messages already landed are removed with an
-    anti join against the table's line_ids.  All of them are read, as a
+    anti join against the table's line_ids, in whatever day they are, as a
     redelivery may state another event time, or none.  Re-running a batch
     after a crash therefore lands nothing twice, and a folder left behind by
     a first write that died counts as an empty table.
     """
     spark = batch.sparkSession
     msgs = first_deliveries(batch.select(*FEED_COLUMNS), FEED_COLUMNS)
-    msgs = msgs.withColumn("event_date", utc_date(F.col("event_time"), spark))
+    msgs = msgs.withColumn("event_date", utc_date(F.col("event_time"), spark)).persist()
+    new = msgs
     if exists(spark, table):
         landed = spark.read.schema(msgs.schema).parquet(table)
-        msgs = msgs.join(landed.select("line_id"), on="line_id", how="left_anti")
+        new = msgs.join(_landed_ids(landed, msgs), on="line_id", how="left_anti")
     # Rebalancing keeps a day's rows together but splits a day too large for one task.
-    out = msgs.select(*FEED_COLUMNS, "event_date").hint("rebalance", F.col("event_date"))
-    out.write.mode("append").partitionBy("event_date").parquet(table)
+    out = new.select(*FEED_COLUMNS, "event_date").hint("rebalance", F.col("event_date"))
+    # In order of line_id, a file's row groups hold narrow ranges of ids.
+    out.sortWithinPartitions("event_date", "line_id").write.mode("append").partitionBy("event_date").parquet(table)
+    msgs.unpersist()
 
 
 def start_ingest(
