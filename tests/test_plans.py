@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import tables_dir
 from wordmill.plans import corpus, documents, feed, listings, results
@@ -98,3 +99,40 @@ def test_counts_combine_inside_tasks_before_shuffling(spark, name):
 def test_gzip_files_are_inflated_once(spark, name):
     plan = plan_text(TABLE_QUERIES[name](spark, tables_dir("sf0.001")))
     assert plan.count("ArrowEvalPython") == 1
+
+
+# Small enough limits that a test's own rows count as skewed, and no side is broadcast.
+SPLIT_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.files.maxPartitionBytes": "8k",
+    "spark.sql.files.openCostInBytes": "1",
+}
+
+
+@pytest.mark.parametrize("query", [corpus.file_keyword_scores, corpus.next_word_frequencies])
+def test_a_very_common_word_is_split_over_tasks(spark, scratch, query):
+    n = 20_000
+    text = F.encode(F.concat(F.lit("the w"), "id", F.lit("\n")), "UTF-8")
+    spark.range(n).select(
+        F.col("id").alias("file_id"), F.concat(F.lit("/corpus/a/"), "id", F.lit(".txt")).alias("path"),
+        F.timestamp_seconds("id").alias("modification_time"), text.alias("content"),
+    ).write.parquet(str(scratch / "text_files.parquet"))
+    before = {name: spark.conf.get(name, None) for name in SPLIT_SETTINGS}
+    for name, value in SPLIT_SETTINGS.items():
+        spark.conf.set(name, value)
+    try:
+        found = query(spark, str(scratch))
+        assert len(found.where("word = 'the'").collect()) == n
+        found.collect()
+        assert "skew=true" in plan_text(found)
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
