@@ -1,10 +1,10 @@
 """A Parquet table kept as numbered versions, switched atomically.
 
-Every update writes a complete new version into its own directory
+Every update writes a new version into its own directory
 ``<table>/v<00000001>`` and then a ``_COMMITTED`` marker.  Readers take the
 highest committed version, so a job that dies half-way leaves the table as it
-was, and a rerun simply writes the next version.  Old versions are kept for
-audit and time travel; removing them is left to the table's owner.
+was, and a rerun simply writes the next version.  Old versions are kept, and
+must be: a newer one may refer to rows that an older one holds.
 """
 
 from __future__ import annotations
