@@ -51,3 +51,10 @@ def test_suggestions(spark, pattern_length, monkeypatch):
 
 def test_no_words(spark):
     assert suggestions(spark.createDataFrame([], "word string, cnt long")).where(F.col("word").isNotNull()).count() == 0
+
+
+def test_patterns_are_not_broadcast(spark):
+    """A few words have very many patterns, which don't fit the memory of one machine."""
+    words = spark.range(50).selectExpr("concat('word', id) AS word", "id AS cnt")
+    plan = suggestions(words)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan

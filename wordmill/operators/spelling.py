@@ -44,11 +44,16 @@ def patterns(counts: DataFrame) -> DataFrame:
 def _near_short(counts: DataFrame) -> DataFrame:
     """For each word, the most frequent one of every pattern, with the distance that the pattern proves."""
     found = patterns(counts)
-    best = found.groupBy("pattern", F.col("left_out").alias("_left_out")).agg(
-        F.min(F.struct((-F.col("cnt")).alias("order"), F.col("word").alias("suggestion"))).alias("best")
+    word = F.struct((-F.col("cnt")).alias("order"), F.col("word").alias("suggestion"))
+    best = [F.min(F.when(F.col("left_out") == n, word)).alias(f"best_{n}") for n in range(MAX_DISTANCE + 1)]
+    # Most patterns belong to one word alone.
+    shared = found.groupBy("pattern").agg(F.count("*").alias("n"), *best).where("n > 1").drop("n")
+    # Spark takes the patterns to be as few as the words, and would send them all to every task.
+    near = found.join(shared.hint("merge"), "pattern").select(
+        "word", "cnt", "masked", "left_out", F.posexplode(F.array(*shared.columns[1:])).alias("_left_out", "best")
     )
     distance = F.col("masked") + F.col("left_out") + F.col("_left_out")
-    near = found.join(best, "pattern").where((distance <= MAX_DISTANCE) & (-F.col("best.order") > F.col("cnt")))
+    near = near.where((distance <= MAX_DISTANCE) & (-F.col("best.order") > F.col("cnt")))
     return near.select("word", "cnt", distance.alias("distance"), "best.order", "best.suggestion")
 
 
@@ -69,7 +74,7 @@ def _near_long(counts: DataFrame) -> DataFrame:
     asked = sizes.where(start + F.col("shift") > 0).select(
         "word", "cnt", "size", "part", F.substring("word", start + F.col("shift"), length).alias("text")
     )
-    near = asked.join(known, ["size", "part", "text"]).where("_cnt > cnt").select("word", "cnt", "suggestion", "_cnt").distinct()
+    near = asked.join(known.hint("merge"), ["size", "part", "text"]).where("_cnt > cnt").select("word", "cnt", "suggestion", "_cnt").distinct()
     distance = F.levenshtein("word", "suggestion", MAX_DISTANCE)
     return near.select("word", "cnt", distance.alias("distance"), (-F.col("_cnt")).alias("order"), "suggestion").where("distance >= 0")
 

@@ -88,7 +88,7 @@ def spelling_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = count_words(words)
     location = work_dir(spark, f"spelling-{uuid.uuid4().hex}")
     counts.write.parquet(location)
-    return suggestions(spark.read.parquet(location))
+    return suggestions(spread(spark.read.parquet(location)))
 
 
 def trending_words(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
