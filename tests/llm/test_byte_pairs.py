@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import os
 import random
+import time
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from wordmill.llm.byte_pairs import decoded, default_ranks, encoded, read_ranks
+from wordmill.llm.byte_pairs import _decoder, byte_characters, decoded, default_ranks, encoded, read_ranks
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a rank file")
 
@@ -64,3 +68,24 @@ def test_no_rows_and_no_ids(spark):
     assert encoded(empty).count() == 0
     rows = spark.createDataFrame([("x", None), ("y", [])], "doc_id string, ids array<int>")
     assert [(r["doc_id"], bytes(r["data"]), r["text"]) for r in decoded(rows).collect()] == [("x", b"", ""), ("y", b"", "")]
+
+
+@pytest.mark.parametrize("ids", [[5, 10_000_000], [-1], [None]])
+def test_unknown_ids_are_errors(spark, ids):
+    tokens = spark.createDataFrame([(1, ids)], "doc_id long, ids array<int>")
+    with pytest.raises(Exception, match="id|ndex"):
+        decoded(tokens).collect()
+
+
+def test_tokens_are_decoded_in_bulk():
+    """Decoding a batch takes less time than only making its ids Python numbers."""
+    characters = byte_characters()
+    names = {"".join(characters[b] for b in token): rank for token, rank in read_ranks(default_ranks()).items()}
+    ids = pa.array(np.arange(5_000_000, dtype=np.int32) % len(names))
+    batch = pa.record_batch([pa.array([1, 2]), pa.ListArray.from_arrays(pa.array([0, 5, len(ids)], pa.int32()), ids)], ["doc_id", "ids"])
+    began = time.process_time()
+    (found,) = _decoder(SimpleNamespace(value=names))(iter([batch]))
+    between = time.process_time()
+    ids.to_pylist()
+    assert between - began < time.process_time() - between
+    assert len(found["data"][1].as_py()) > len(ids)

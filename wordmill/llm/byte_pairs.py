@@ -15,7 +15,6 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -142,12 +141,21 @@ def encoded(docs: DataFrame, ranks: str | None = None, starts: bool = False) ->
 def _decoder(saved: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         byte_of = {character: b for b, character in enumerate(byte_characters())}
-        tokens = {rank: bytes(map(byte_of.__getitem__, name)) for name, rank in saved.value.items()}
+        tokens: list[bytes | None] = [None] * (max(saved.value.values(), default=-1) + 1)
+        for name, rank in saved.value.items():
+            tokens[rank] = bytes(map(byte_of.__getitem__, name))
+        table = pa.array(tokens, pa.large_binary())
         for batch in _parts(batches):
             lists = batch.column("ids").fill_null([])
-            ids, ends = lists.flatten().to_pylist(), np.cumsum([0, *lists.value_lengths().to_pylist()])
-            data = [b"".join(map(tokens.__getitem__, ids[a:b])) for a, b in pairwise(ends)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(data, pa.binary())], [*batch.schema.names, "data"])
+            found = table.take(lists.flatten())
+            if found.null_count:
+                raise ValueError("an id stands for no token of the vocabulary")
+            # The tokens' bytes stand one after another, so each row's are one stretch of them.
+            _, starts, data = found.buffers()
+            ends = np.cumsum([0, *lists.value_lengths().to_numpy(zero_copy_only=False)])
+            places = np.frombuffer(starts, np.int64)[found.offset + ends] if len(found) else np.zeros(len(ends), np.int64)
+            rows = pa.LargeBinaryArray.from_buffers(pa.large_binary(), batch.num_rows, [None, pa.py_buffer(places), data])
+            yield pa.RecordBatch.from_arrays([*batch.columns, rows.cast(pa.binary())], [*batch.schema.names, "data"])
 
     return decode
 
