@@ -45,13 +45,31 @@ DAYS_PER_PASS = 31
 COMPACT_AFTER = 30
 
 
+def _watching_session(spark: SparkSession) -> SparkSession:
+    """A session with the settings of ``spark``, but at most one task a core to list files or to keep totals.
+
+    Every task reports to the driver.  By default Spark looks up each new file
+    in a task of its own, and each batch updates all partitions of the totals.
+    """
+    session = spark.newSession()
+    known = session.conf.getAll
+    for key, value in spark.conf.getAll.items():
+        if known.get(key) != value:
+            session.conf.set(key, value)
+    cores = spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
+    session.conf.set("spark.sql.shuffle.partitions", min(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    return session
+
+
 def watched_files(spark: SparkSession, pattern: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream of new files matching ``pattern`` with their bytes: (path, content).
 
     Hidden names are skipped by the file listing.  Only files directly inside
     the matched directories are kept: a deeper file sits at a greater depth.
+    The stream has a session of its own, with the settings of ``spark``.
     """
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
+    reader = _watching_session(spark).readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     files = reader.load(pattern)
