@@ -59,3 +59,12 @@ def test_feed_lines_in_the_corpus(spark, scale):
     feed = pq.read_table(f"{tables_dir(scale)}/line_feed.parquet", columns=["line"])["line"].to_pylist()
     phrases = [line for cell in feed for line in cell_lines(cell or "")]
     assert Counter(map(tuple, corpus.phrase_search(spark, tables_dir(scale)).collect())) == places(lines, phrases)
+
+
+def test_common_pairs_that_never_meet_lead_nowhere(spark, scratch):
+    """A phrase is looked for where three of its words stand together, not wherever two of them do."""
+    lines = [(1, i, line) for i, line in enumerate(["a b", "b c", "x b c y"] * 50)]
+    write_phrase_index(spark.createDataFrame(lines, "file_id long, line_no long, line string"), str(scratch / "index"))
+    phrases = spark.createDataFrame([("a b c",), ("x b c d",)], "phrase string")
+    assert find_phrases(spark, str(scratch / "index"), phrases, str(scratch / "search")).count() == 0
+    assert spark.read.parquet(str(scratch / "search" / "places")).count() == 0

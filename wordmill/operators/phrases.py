@@ -1,10 +1,11 @@
 """Finding phrases in a corpus through an index that is written once.
 
-The index holds every pair of neighbouring words with the places where it
-begins, sorted by pair, a count for each pair, and the lines as words.  A phrase
-can only stand where each of its pairs does, so a search looks up the counts of
-a phrase's pairs, gives up if one is missing, and visits only the places of the
-rarest.  Phrases of more than two words are then compared with the lines there.
+The index holds every pair of neighbouring words with the word after it and the
+places where it begins, sorted by these words, a count for each three words, and
+the lines as words.  A phrase can only stand where any three of its words do, so
+a search drops phrases with three words that the corpus lacks, and visits only
+the places of the rarest three.  Longer phrases are then compared with the lines
+there.
 """
 
 from __future__ import annotations
@@ -19,9 +20,13 @@ PAIRS, COUNTS, LINES = "pairs", "counts", "lines"
 
 
 def _pairs(words: Column) -> Column:
-    """Every word with the next one; a space can't be part of a word, so it joins them without doubt."""
+    """Every word with the next one as ``pair``, and the word ``after`` it, null at the end.
+
+    A space can't be part of a word, so it joins a pair without doubt.
+    """
     n = F.greatest(F.size(words) - 1, F.lit(0))
-    return F.zip_with(F.slice(words, 1, n), F.slice(words, 2, n), lambda a, b: F.concat(a, F.lit(" "), b))
+    pairs = F.zip_with(F.slice(words, 1, n), F.slice(words, 2, n), lambda a, b: F.concat(a, F.lit(" "), b))
+    return F.zip_with(pairs, F.slice(words, 3, n), lambda pair, after: F.struct(pair.alias("pair"), after.alias("after")))
 
 
 def write_phrase_index(lines: DataFrame, location: str) -> None:
@@ -30,13 +35,13 @@ def write_phrase_index(lines: DataFrame, location: str) -> None:
     words = lines.select("file_id", "line_no", split_words(F.col("line")).alias("words")).where(F.size("words") > 1)
     words.write.parquet(f"{location}/{LINES}")
     words = spark.read.parquet(f"{location}/{LINES}")
-    places = words.select("file_id", "line_no", F.posexplode(_pairs(F.col("words"))).alias("place", "pair"))
-    places = places.select("pair", "file_id", "line_no", (F.col("place") + 1).cast("long").alias("pos"))
-    order = ["pair", "file_id", "line_no", "pos"]
+    places = words.select("file_id", "line_no", F.posexplode(_pairs(F.col("words"))).alias("place", "found"))
+    places = places.select("found.*", "file_id", "line_no", (F.col("place") + 1).cast("long").alias("pos"))
+    order = ["pair", "after", "file_id", "line_no", "pos"]
     # The range also follows the place, so that a very common pair is spread over several files.
     places.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(f"{location}/{PAIRS}")
-    counts = spark.read.parquet(f"{location}/{PAIRS}").groupBy("pair").agg(F.count("*").alias("times"))
-    counts.write.parquet(f"{location}/{COUNTS}")
+    counts = spark.read.parquet(f"{location}/{PAIRS}").where("after IS NOT NULL").groupBy("pair", "after")
+    counts.agg(F.count("*").alias("times")).write.parquet(f"{location}/{COUNTS}")
 
 
 def find_phrases(spark: SparkSession, location: str, phrases: DataFrame, searches: str) -> DataFrame:
@@ -47,22 +52,32 @@ def find_phrases(spark: SparkSession, location: str, phrases: DataFrame, searche
     ``searches`` is a new folder for the phrases as they are looked up.
     """
     index = {name: spark.read.parquet(f"{location}/{name}") for name in (PAIRS, COUNTS, LINES)}
-    asked = phrases.select(F.rtrim("phrase").alias("phrase")).distinct().withColumn("words", split_words(F.col("phrase")))
-    asked = asked.where(F.size("words") > 1).withColumn("key", F.unhex(F.sha2(F.col("phrase").cast("binary"), 256)))
-    asked.write.parquet(f"{searches}/phrases")
-    asked = spark.read.parquet(f"{searches}/phrases")
-
-    pairs = asked.select("key", F.posexplode(_pairs(F.col("words"))).alias("offset", "pair"))
-    rated = pairs.join(index[COUNTS], "pair", "left").groupBy("key").agg(
-        F.min(F.coalesce("times", F.lit(0))).alias("fewest"), F.min_by(F.struct("pair", "offset"), "times").alias("rarest"),
+    three = ["pair", "after"]
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{searches}/{name}")
+        return spark.read.parquet(f"{searches}/{name}")
+
+    words = split_words(F.col("phrase"))
+    asked = stored(phrases.select(F.rtrim("phrase").alias("phrase")).distinct().where(F.size(words) > 1), "phrases")
+    # A phrase of two words is a pair.
+    short = join_bounded(index[PAIRS], asked.where(F.size(words) == 2).withColumnRenamed("phrase", "pair"), "pair")
+
+    # Most phrases drop out by their first three words, so that few are taken apart.
+    first = asked.where(F.size(words) > 2).select("phrase", _pairs(words)[0].alias("found")).select("phrase", "found.*")
+    begun = first.join(index[COUNTS], three, "left_semi").select("phrase", F.monotonically_increasing_id().alias("key"))
+    begun = stored(begun, "begun")
+    n = F.size(words) - 2
+    parts = begun.select("key", n.alias("n"), F.posexplode(F.slice(_pairs(words), F.lit(1), n)).alias("offset", "found"))
+    rated = join_bounded(index[COUNTS], parts.select("key", "n", "offset", "found.*"), three).groupBy("key", "n").agg(
+        F.count("*").alias("known"), F.min_by(F.struct(*three, "offset"), "times").alias("rarest")
     )
-    rated.where("fewest > 0").select("key", "rarest.*").write.parquet(f"{searches}/rarest")
-    rarest = join_bounded(index[PAIRS], spark.read.parquet(f"{searches}/rarest"), "pair")
-    places = rarest.select("key", "file_id", "line_no", (F.col("pos") - F.col("offset")).alias("pos")).where("pos > 0")
-
-    found = places.join(asked, "key")
-    short, long = found.where(F.size("words") == 2), found.where(F.size("words") > 2)
-    lines = index[LINES].withColumnRenamed("words", "line")
-    there = F.slice("line", F.col("pos").cast("int"), F.size("words")) == F.col("words")
+    rarest = stored(rated.where("known = n").select("key", "rarest.*"), "rarest")
+    places = join_bounded(index[PAIRS], rarest, three)
+    places = places.select("key", "file_id", "line_no", (F.col("pos") - F.col("offset")).alias("pos")).where("pos > 0")
+    found = stored(places.join(begun, "key").drop("key"), "places")
+
+    lines = join_bounded(index[LINES], found, ["file_id", "line_no"])
+    long = lines.where(F.slice("words", F.col("pos").cast("int"), F.size(words)) == words)
     columns = ["phrase", "file_id", "line_no", "pos"]
-    return short.select(columns).unionAll(long.join(lines, ["file_id", "line_no"]).where(there).select(columns))
+    return short.withColumnRenamed("pair", "phrase").select(columns).unionAll(long.select(columns))
