@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -58,3 +59,20 @@ def test_patterns_are_not_broadcast(spark):
     words = spark.range(50).selectExpr("concat('word', id) AS word", "id AS cnt")
     plan = suggestions(words)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
+def test_patterns_are_shuffled_once(spark, monkeypatch):
+    """Patterns are hundreds of times as many as the words: they move between tasks once, and to many of them."""
+    monkeypatch.setattr(spelling, "PATTERNS_PER_TASK", 100, raising=False)
+    words = spark.range(50).selectExpr("concat('word', id) AS word", "id AS cnt")
+    plan = suggestions(words)._jdf.queryExecution().executedPlan().toString()
+    tasks = re.findall(r"Exchange hashpartitioning\(pattern#\d+, (\d+)\)", plan)
+    assert len(tasks) == 1 and int(tasks[0]) == sum(2 * len(f"word{i}") ** 2 for i in range(50)) // 100 + 1
+
+
+def test_common_pattern_and_odd_rows(spark):
+    """Words of two characters all share one pattern; equal counts suggest nothing; a missing word is no word."""
+    counts = {a + b: 2 + (a == b) for a in "abcdefghij" for b in "abcdefghij"} | {"xy": 9, "z": 1}
+    rows = [*counts.items(), ("xy", 9), (None, 5), ("", 0)]
+    found = suggestions(spark.createDataFrame(rows, "word string, cnt long")).collect()
+    assert sorted(map(tuple, found)) == sorted(expected(counts | {"": 0}))

spelling_suggestions: shuffle the word patterns once

Symptom: for 0.04 GB of feed the job shuffled 1533 MB and spilled 999 MB.
Evidence: each word's patterns, some hundreds of them, were made and shuffled twice: once to find the most frequent word of each pattern, once to join it back to the others.
Fix: one window per pattern puts its words in order and gives each the first one, so there is no join; the number of tasks follows the number of patterns.
Effect: at 1 GB of input CPU 674 -> 445 s, shuffle 5.05 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 337 -> 236 MB; at 6 GB of input CPU 1524 -> 1081 s, shuffle 14.44 -> 7.88 GB, spill 1.74 -> 0.00 GB, read 1.98 -> 1.98 GB, longest task 54 -> 18 s, peak JVM execution memory of a task 1107 -> 236 MB; with hot keys, at 1 GB of input CPU 652 -> 451 s, shuffle 5.05 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 337 -> 236 MB.

@@ -3,23 +3,28 @@
 Two words are at most two edits apart if both give one pattern: some characters
 masked in both (replaced), others left out of one (inserted or deleted).  Any two
 words that share a pattern are that close, so for each pattern only the most
-frequent word matters.  No two words are compared, and a pattern that very many
-words share costs no more than others.
+frequent word matters.  No two words are compared: the words of a pattern are put
+in order once, and each one looks at the first.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 MAX_DISTANCE = 2
 # The number of patterns grows with the square of a word's length; longer words are matched by thirds.
 PATTERN_LENGTH = 24
 MASK = "\n"  # no word holds a line feed
+PATTERNS_PER_TASK = 1_000_000  # about 100 MB to sort
 
 
 def patterns(counts: DataFrame) -> DataFrame:
-    """Every pattern of each word with up to two edits, with the number of characters masked and left out."""
+    """Every pattern of each word with up to two edits: (word, cnt, pattern).
+
+    A pattern shows its own edits: it holds a ``MASK`` for each character masked,
+    and is shorter than the word by the characters left out.
+    """
     size = F.char_length("word")
     edits = F.array(F.lit(""), F.lit(MASK))
     no_edit = F.array(F.lit(""))
@@ -34,27 +39,29 @@ def patterns(counts: DataFrame) -> DataFrame:
     head = F.when(F.col("i") > 0, F.concat(part("1", "i - 1"), "x")).otherwise("")
     middle = part("i + 1", "if(j > 0, j, char_length(word) + 1) - i - 1")
     tail = F.when(F.col("j") > 0, F.concat("y", part("j + 1", "char_length(word)"))).otherwise("")
-    masked = F.length("x") + F.length("y")
-    edited = F.when(F.col("i") > 0, 1).otherwise(0) + F.when(F.col("j") > 0, 1).otherwise(0)
-    return rows.select(
-        "word", "cnt", F.concat(head, middle, tail).alias("pattern"), masked.alias("masked"), (edited - masked).alias("left_out")
-    )
+    return rows.select("word", "cnt", F.concat(head, middle, tail).alias("pattern"))
 
 
 def _near_short(counts: DataFrame) -> DataFrame:
-    """For each word, the most frequent one of every pattern, with the distance that the pattern proves."""
-    found = patterns(counts)
+    """For each word, the nearest more frequent one of every pattern, with the distance that the pattern proves."""
+    left_out = F.char_length("word") - F.char_length("pattern")
+    masked = F.char_length("pattern") - F.char_length(F.replace("pattern", F.lit(MASK)))
+    # More frequent words come first, so no word has to look at those after it.
+    before = Window.partitionBy("pattern").orderBy(F.desc("cnt"), "word").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     word = F.struct((-F.col("cnt")).alias("order"), F.col("word").alias("suggestion"))
-    best = [F.min(F.when(F.col("left_out") == n, word)).alias(f"best_{n}") for n in range(MAX_DISTANCE + 1)]
-    # Most patterns belong to one word alone.
-    shared = found.groupBy("pattern").agg(F.count("*").alias("n"), *best).where("n > 1").drop("n")
-    # Spark takes the patterns to be as few as the words, and would send them all to every task.
-    near = found.join(shared.hint("merge"), "pattern").select(
-        "word", "cnt", "masked", "left_out", F.posexplode(F.array(*shared.columns[1:])).alias("_left_out", "best")
-    )
-    distance = F.col("masked") + F.col("left_out") + F.col("_left_out")
-    near = near.where((distance <= MAX_DISTANCE) & (-F.col("best.order") > F.col("cnt")))
-    return near.select("word", "cnt", distance.alias("distance"), "best.order", "best.suggestion")
+    best = [F.first(F.when(left_out == n, word), ignorenulls=True).over(before).alias(f"best_{n}") for n in range(MAX_DISTANCE + 1)]
+    # A word has about twice its length squared of patterns, so they need more tasks than the words do.
+    number = counts.agg(F.sum(2 * F.char_length("word") * F.char_length("word"))).first()[0] or 0
+    found = patterns(counts).repartition(number // PATTERNS_PER_TASK + 1, "pattern").select("*", *best)
+
+    def near(n: int):
+        distance = masked + left_out + n
+        order = F.col(f"best_{n}.order")
+        close = (distance <= MAX_DISTANCE) & (-order > F.col("cnt"))
+        return F.when(close, F.struct(distance.alias("distance"), order.alias("order"), F.col(f"best_{n}.suggestion").alias("suggestion")))
+
+    nearest = found.select("word", "cnt", F.least(*map(near, range(MAX_DISTANCE + 1))).alias("nearest"))
+    return nearest.where("nearest IS NOT NULL").select("word", "cnt", "nearest.*")
 
 
 def _near_long(counts: DataFrame) -> DataFrame:
