@@ -68,3 +68,13 @@ def test_common_pairs_that_never_meet_lead_nowhere(spark, scratch):
     phrases = spark.createDataFrame([("a b c",), ("x b c d",)], "phrase string")
     assert find_phrases(spark, str(scratch / "index"), phrases, str(scratch / "search")).count() == 0
     assert spark.read.parquet(str(scratch / "search" / "places")).count() == 0
+
+
+def test_places_are_read_once(spark, scratch):
+    """Phrases of two words and longer ones share one reading of the index's places; repeated and odd ones change nothing."""
+    lines = [(1, 1, "a b c d"), (1, 2, "a b"), (2, 1, "b c d"), (2, 2, "b c d"), (3, 1, None), (3, 2, "")]
+    write_phrase_index(spark.createDataFrame(lines, "file_id long, line_no long, line string"), str(scratch / "index"))
+    phrases = ["a b", "a b", "b c d", "b c d  ", "c d", "a b c d e", None, ""]
+    found = find_phrases(spark, str(scratch / "index"), spark.createDataFrame([(p,) for p in phrases], "phrase string"), str(scratch / "search"))
+    assert Counter(map(tuple, found.collect())) == places([x for x in lines if x[2]], phrases)
+    assert not [f for f in found.inputFiles() if "/index/pairs/" in f]

phrase_search: read the index's places once and split phrases once

Symptom: a search read 30.5 million rows for 0.07 GB of input and spent much of its CPU on few phrases.
Evidence: the table of all places was scanned once for phrases of two words and again for longer ones; Spark also split a phrase anew for each of its words, 15 task seconds for 50,904 phrases.
Fix: one scan keeps the places of all pairs asked for, and both kinds of phrases look there; words are split before a phrase is taken apart.
Effect: at 1 GB of input CPU 1997 -> 1152 s, shuffle 7.63 -> 7.63 GB, spill 0.00 -> 0.00 GB, read 6.26 -> 5.47 GB, longest task 71 -> 12 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 12987 -> 5886 s, shuffle 68.83 -> 54.43 GB, spill 0.00 -> 0.00 GB, read 37.76 -> 33.68 GB, longest task 565 -> 43 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1987 -> 1174 s, shuffle 7.63 -> 7.63 GB, spill 0.00 -> 0.00 GB, read 6.25 -> 5.46 GB, longest task 65 -> 12 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -61,19 +61,28 @@ def find_phrases(spark: SparkSession, location: str, phrases: DataFrame, searche
     words = split_words(F.col("phrase"))
     asked = stored(phrases.select(F.rtrim("phrase").alias("phrase")).distinct().where(F.size(words) > 1), "phrases")
     # A phrase of two words is a pair.
-    short = join_bounded(index[PAIRS], asked.where(F.size(words) == 2).withColumnRenamed("phrase", "pair"), "pair")
+    pairs = stored(asked.where(F.size(words) == 2).select(F.col("phrase").alias("pair")), "pairs")
 
+    # Split before they are taken apart, or else Spark splits a phrase again for each of its words.
+    split = asked.select("phrase", words.alias("w")).where(F.size("w") > 2)
     # Most phrases drop out by their first three words, so that few are taken apart.
-    first = asked.where(F.size(words) > 2).select("phrase", _pairs(words)[0].alias("found")).select("phrase", "found.*")
+    first = split.selectExpr("phrase", "concat(w[0], ' ', w[1]) AS pair", "w[2] AS after")
     begun = first.join(index[COUNTS], three, "left_semi").select("phrase", F.monotonically_increasing_id().alias("key"))
     begun = stored(begun, "begun")
-    n = F.size(words) - 2
-    parts = begun.select("key", n.alias("n"), F.posexplode(F.slice(_pairs(words), F.lit(1), n)).alias("offset", "found"))
+    n = F.size("words") - 2
+    parts = begun.select("key", words.alias("words")).select(
+        "key", n.alias("n"), F.posexplode(F.slice(_pairs(F.col("words")), F.lit(1), n)).alias("offset", "found")
+    )
     rated = join_bounded(index[COUNTS], parts.select("key", "n", "offset", "found.*"), three).groupBy("key", "n").agg(
         F.count("*").alias("known"), F.min_by(F.struct(*three, "offset"), "times").alias("rarest")
     )
     rarest = stored(rated.where("known = n").select("key", "rarest.*"), "rarest")
-    places = join_bounded(index[PAIRS], rarest, three)
+
+    # The places of all pairs asked for are read from the index at once, for short and long phrases alike.
+    wanted = stored(pairs.unionByName(rarest.select("pair")).distinct(), "wanted")
+    near = stored(join_bounded(index[PAIRS], wanted, "pair", "left_semi"), "near")
+    short = join_bounded(near, pairs, "pair")
+    places = join_bounded(near, rarest, three)
     places = places.select("key", "file_id", "line_no", (F.col("pos") - F.col("offset")).alias("pos")).where("pos > 0")
     found = stored(places.join(begun, "key").drop("key"), "places")
 
