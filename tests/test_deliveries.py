@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
+from wordmill.streaming.changelog import current_rows, write_changes
 from wordmill.streaming.deliveries import producer_bursts, redelivery_delays, start_deliveries
 from wordmill.streaming.feed import feed_stream
 
@@ -53,3 +54,16 @@ def test_any_order_of_arrival(spark, scratch):
 
     assert plain(redelivery_delays(spark, table)) == as_text(delays)
     assert plain(producer_bursts(spark, table)) == as_text(bursts)
+
+
+def test_latest_rows_without_sorting(spark, scratch):
+    """The latest row of a key wins, also where it holds no value, and a batch written twice counts once."""
+    schema = "line_id long, first struct<source_id long, event_time timestamp>"
+    batches = [[(1, (7, START)), (2, (7, START)), (None, (7, None))], [(1, (8, None))], [(1, (8, None))]]
+    for batch_id, rows in zip((0, 1, 1), batches, strict=True):
+        write_changes(spark.createDataFrame(rows, schema), batch_id, str(scratch / "table"), key="line_id")
+    latest = current_rows(spark, str(scratch / "table"), "line_id", "first.source_id", "first.event_time")
+    assert latest.columns == ["line_id", "source_id", "event_time"]
+    found = latest.select("line_id", "source_id", F.col("event_time").isNull()).collect()
+    assert set(map(tuple, found)) == {(1, 8, True), (2, 7, False), (None, 7, True)} and len(found) == 3
+    assert "SortAggregate" not in producer_bursts(spark, str(scratch / "table"))._jdf.queryExecution().executedPlan().toString()

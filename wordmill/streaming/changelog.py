@@ -53,10 +53,13 @@ def _changes(spark: SparkSession, table: str) -> tuple[DataFrame, int]:
 
 
 def current_rows(spark: SparkSession, table: str, key: str, *columns: str) -> DataFrame:
-    """``key`` and ``columns`` of the latest row of every key in a changelog."""
+    """``key`` and ``columns`` of the latest row of every key in a changelog.
+
+    A field of a struct, as in ``first.event_time``, comes under its own name.
+    Each column is chosen by itself: Spark hashes numbers and times, but sorts all rows to choose a struct.
+    """
     changes, _ = _changes(spark, table)
-    latest = F.max_by(F.struct(*columns), "batch_id").alias("latest")
-    return changes.groupBy(key).agg(latest).select(key, "latest.*")
+    return changes.groupBy(key).agg(*[F.max_by(c, "batch_id").alias(c.split(".")[-1]) for c in columns])
 
 
 def compact(spark: SparkSession, table: str, key: str = "word") -> None:

@@ -58,7 +58,7 @@ def producer_bursts(spark: SparkSession, table: str, gap_minutes: int = 10) -> D
     """
     gap = gap_minutes * 60_000_000
     time = F.unix_micros("event_time")
-    events = current_rows(spark, table, "line_id", "first").select("first.source_id", "first.event_time").where("event_time is not null")
+    events = current_rows(spark, table, "line_id", "first.source_id", "first.event_time").where("event_time is not null")
     slots = events.groupBy("source_id", F.floor(time / gap).alias("slot")).agg(
         F.min("event_time").alias("begin"), F.max("event_time").alias("end"), F.count("*").alias("n"),
     )
